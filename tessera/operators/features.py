@@ -106,8 +106,7 @@ def feature_violations(features: DataFrame, width: int | F.Column, feature_col:
         ("missing_coverage", F.col("coverage").isNull()),
         ("missing_label", F.col("los_hours").isNull()),
     ]
-    problems = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
-                        lambda p: p.isNotNull())
+    problems = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     return features.select("hadm_id", F.explode(problems).alias("problem"))
 
 
