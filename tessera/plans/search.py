@@ -91,12 +91,12 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tokenize_text(load(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def term_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Max-normalised term frequency of every term in every document."""
     return term_frequency(_corpus(spark, data_dir), "doc_id", "term").select("doc_id", "term", "f", "tf")
 
 
-def inverse_document_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsmoothed base-2 inverse document frequency of every corpus term."""
     return inverse_document_frequency(_corpus(spark, data_dir), "doc_id", "term")
 

@@ -16,7 +16,7 @@ from tessera.sources.schemas import CHART_EVENTS
 
 def start_ingest(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    reader = spark.readStream.schema(CHART_EVENTS)
+    reader = spark.readStream.schema(CHART_EVENTS).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)

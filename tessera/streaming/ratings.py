@@ -15,7 +15,7 @@ from tessera.sources.schemas import RATINGS
 
 def start_upsert(spark: SparkSession, source: str, table: str, checkpoint: str, buckets: int = 64,
                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    reader = spark.readStream.schema(RATINGS)
+    reader = spark.readStream.schema(RATINGS).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)

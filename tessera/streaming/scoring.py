@@ -28,7 +28,7 @@ PREDICTION_SCHEMA = T.StructType([
 
 def start_scoring(spark: SparkSession, model, source: str, sink: str, checkpoint: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    reader = spark.readStream.schema(FEATURE_SCHEMA)
+    reader = spark.readStream.schema(FEATURE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
