@@ -25,12 +25,20 @@ Given pairs
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 #: Largest member degree handled by a single join cell; hotter members are split.
 DEFAULT_BLOCK_SIZE = 2048
 
+#: Pair rows one task should produce; the member join gets enough partitions
+#: for the expected pair volume, however small its input looks.
+PAIR_ROWS_PER_TASK = 4_000_000
+
 
 def member_rows(df: DataFrame, key: str, member: str) -> DataFrame:
     """Distinct ``(key, member)`` rows with nulls dropped.  The distinct is a hash
@@ -53,30 +61,78 @@ def sized_rows(rows: DataFrame, min_set: int = 0) -> DataFrame:
     return sized
 
 
-def _grid_rows(rows: DataFrame, block_size: int) -> DataFrame:
-    """Attach to each row its member's grid width ``_nb`` and the key's block ``_blk``."""
-    degree = rows.groupBy("member").agg(F.count(F.lit(1)).alias("_deg"))
-    hot = (degree.where(F.col("_deg") > block_size)
-           .select("member", F.ceil(F.col("_deg") / F.lit(block_size)).cast("int").alias("_nb")))
-    # Only members above the block size appear in ``hot``; it is at most
-    # rows / block_size entries, so adaptive execution broadcasts it when small.
-    return (rows.join(hot, "member", "left")
-            .withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
-            .withColumn("_blk", F.pmod(F.xxhash64(F.col("key")), F.col("_nb").cast("long")).cast("int")))
+def partitions_for(spark, rows: int | None, per_task: int = PAIR_ROWS_PER_TASK) -> int:
+    """Partitions for a join expected to produce ``rows`` rows: never fewer than
+    ``spark.sql.shuffle.partitions``, more when the output is large."""
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not rows:
+        return base
+    return int(min(max(base, -(-int(rows) // per_task)), 200_000))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it
+    back: it is about to be read by a sizing job and by the main job, and must not
+    be computed twice.  Unlike ``checkpoint()``, which computes its input a second
+    time to save it, this computes it once; the lineage is cut either way."""
+    path = f"{checkpoint_root(df.sparkSession)}/tessera/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def member_join(left: DataFrame, right: DataFrame, ordered: bool = False,
+                block_size: int = DEFAULT_BLOCK_SIZE, materialized: bool = False) -> DataFrame:
+    """Join two ``(member, k, ...)`` tables on ``member`` and keep ``k1 < k2``
+    (``k1 != k2`` when ``ordered``).
+
+    ``left`` has columns ``member, k1, ...`` and ``right`` ``member, k2, ...``.  A
+    member seen on more than ``block_size`` rows per side is split into a grid of
+    cells by hashing the keys; pair (k1, k2) is produced only in cell
+    (block(k1), block(k2)), so no cell holds more than about ``block_size`` rows
+    per side.  The expected output, ``sum(deg^2)``, sets the partition count, and
+    both sides are partitioned on the cell explicitly, so adaptive execution can
+    neither broadcast a small input into one task nor coalesce the fan-out away."""
+    spark = left.sparkSession
+    if not materialized:
+        left, right = materialize(left), materialize(right)
+    both = left.select("member").unionByName(right.select("member"))
+    degree = both.groupBy("member").agg(F.count(F.lit(1)).alias("_deg"))
+    cells = (degree.where(F.col("_deg") > 2 * block_size)
+             .select("member", F.ceil(F.col("_deg") / F.lit(2 * block_size)).cast("int").alias("_nb")))
+    volume = degree.agg(F.sum((F.col("_deg") / 2.0) ** 2)).first()[0]
+    n = partitions_for(spark, volume)
+    blocks = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+
+    def gridded(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        # ``cells`` lists only members above the block size: at most
+        # rows / block_size entries, broadcast by adaptive execution when small.
+        g = (side.join(cells, "member", "left").withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
+             .withColumn(own, F.pmod(F.xxhash64(F.col(key)), F.col("_nb").cast("long")).cast("int")))
+        cols = [c for c in side.columns] + [own, blocks.alias(other)]
+        return g.select(*cols).repartition(n, "member", "_a", "_b")
+
+    lg = gridded(left, "k1", "_a", "_b")
+    rg = gridded(right, "k2", "_b", "_a")
+    joined = lg.join(rg.hint("merge"), ["member", "_a", "_b"])
+    cond = (F.col("k1") != F.col("k2")) if ordered else (F.col("k1") < F.col("k2"))
+    return joined.where(cond).drop("_a", "_b")
 
 
 def overlap_counts(sized: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``(k1, k2, s1, s2, i)`` for every pair ``k1 < k2`` sharing at least one member.
 
-    ``sized`` holds distinct ``(key, member, size)`` rows."""
-    grid = _grid_rows(sized, block_size)
-    blocks = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    left = grid.select("member", F.col("key").alias("k1"), F.col("size").alias("s1"),
-                       F.col("_blk").alias("_a"), blocks.alias("_b"))
-    right = grid.select("member", F.col("key").alias("k2"), F.col("size").alias("s2"),
-                        F.col("_blk").alias("_b"), blocks.alias("_a"))
-    pairs = left.join(right, ["member", "_a", "_b"]).where(F.col("k1") < F.col("k2"))
-    return pairs.groupBy("k1", "k2", "s1", "s2").agg(F.count(F.lit(1)).alias("i"))
+    ``sized`` holds distinct ``(key, member, size)`` rows.  The set sizes are
+    joined after counting, so the pair stream carries only the two keys."""
+    sized = materialize(sized)
+    rows = sized.select("member", "key")
+    left = rows.select("member", F.col("key").alias("k1"))
+    right = rows.select("member", F.col("key").alias("k2"))
+    counts = (member_join(left, right, False, block_size, materialized=True)
+              .groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("i")))
+    sizes = sized.select("key", "size").distinct()
+    return (counts.join(sizes.select(F.col("key").alias("k1"), F.col("size").alias("s1")), "k1")
+            .join(sizes.select(F.col("key").alias("k2"), F.col("size").alias("s2")), "k2")
+            .select("k1", "k2", "s1", "s2", "i"))
 
 
 def jaccard_pairs(df: DataFrame, key: str, member: str, min_set: int = 0,
@@ -117,19 +173,24 @@ def pair_overlap(pairs: DataFrame, k1: str, k2: str, left_rows: DataFrame,
     ``left_rows`` and ``right_rows`` are distinct ``(key, member)`` families (the same
     family when ``right_rows`` is None).  For each pair the smaller set is expanded
     and probed against the larger one on the composite key (key, member), which is
-    evenly spread however skewed single keys are.  Pairs sharing nothing get 0."""
+    evenly spread however skewed single keys are.  The expansion, ``sum(min(s1,
+    s2))`` rows, sets the partition count.  Pairs sharing nothing get 0."""
+    spark = pairs.sparkSession
     right_rows = left_rows if right_rows is None else right_rows
     ls = set_sizes(left_rows).select(F.col("key").alias(k1), F.col("size").alias("s1"))
     rs = set_sizes(right_rows).select(F.col("key").alias(k2), F.col("size").alias("s2"))
     base = pairs.select(k1, k2).distinct()
-    sized = base.join(ls, k1, "left").join(rs, k2, "left").fillna(0, ["s1", "s2"])
-
-    small_left = sized.where(F.col("s1") <= F.col("s2")).select(k1, k2)
-    from_left = (small_left.join(left_rows.select(F.col("key").alias(k1), "member"), k1)
-                 .join(right_rows.select(F.col("key").alias(k2), "member"), [k2, "member"]))
-    small_right = sized.where(F.col("s1") > F.col("s2")).select(k1, k2)
-    from_right = (small_right.join(right_rows.select(F.col("key").alias(k2), "member"), k2)
-                  .join(left_rows.select(F.col("key").alias(k1), "member"), [k1, "member"]))
+    sized = materialize(base.join(ls, k1, "left").join(rs, k2, "left").fillna(0, ["s1", "s2"]))
+    volume = sized.agg(F.sum(F.least("s1", "s2"))).first()[0]
+    n = partitions_for(spark, volume)
+
+    def expand(side_pairs: DataFrame, key: str, rows: DataFrame, other: str, probe: DataFrame) -> DataFrame:
+        grown = (side_pairs.repartition(n, key)
+                 .join(rows.select(F.col("key").alias(key), "member").repartition(n, key).hint("merge"), key))
+        return grown.join(probe.select(F.col("key").alias(other), "member"), [other, "member"])
+
+    from_left = expand(sized.where(F.col("s1") <= F.col("s2")).select(k1, k2), k1, left_rows, k2, right_rows)
+    from_right = expand(sized.where(F.col("s1") > F.col("s2")).select(k1, k2), k2, right_rows, k1, left_rows)
     hits = (from_left.select(k1, k2).unionByName(from_right.select(k1, k2))
             .groupBy(k1, k2).agg(F.count(F.lit(1)).alias("i")))
     scored = sized.join(hits, [k1, k2], "left").fillna(0, ["i"])
