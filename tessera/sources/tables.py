@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "mode": "FAILFAST",
@@ -52,11 +51,19 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+#: Placeholder the reader gives a quoted empty field, so that it is not confused
+#: with the unquoted empty field that stands for null; mapped back to "".
+EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select([
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
