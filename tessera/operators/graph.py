@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import sig9
-from tessera.operators.jaccard import anchored_overlap, jaccard_of, member_rows, pair_overlap, set_sizes
+from tessera.operators.jaccard import (
+    anchored_overlap, jaccard_of, member_join, member_rows, pair_overlap, partitions_for, set_sizes,
+)
 from tessera.operators.ranking import top_k
 
 
@@ -66,10 +68,10 @@ def recommend_by_followers(edges: DataFrame, min_followers: int = 20) -> DataFra
     q_rows = followers.join(qualified.select("key"), "key", "left_semi")
     vias = via.select(F.col("via_id").alias("key")).distinct()
     via_rows = q_rows.join(vias, "key", "left_semi")
-    hits = (via_rows.select(F.col("key").alias("via_id"), "member")
-            .join(q_rows.select(F.col("key").alias("recommended_id"), "member"), "member")
-            .where(F.col("via_id") != F.col("recommended_id"))
-            .groupBy("via_id", "recommended_id").agg(F.count(F.lit(1)).alias("i")))
+    met = member_join(via_rows.select("member", F.col("key").alias("k1")),
+                      q_rows.select("member", F.col("key").alias("k2")), ordered=True)
+    hits = (met.groupBy(F.col("k1").alias("via_id"), F.col("k2").alias("recommended_id"))
+            .agg(F.count(F.lit(1)).alias("i")))
     sized = (hits.join(qualified.select(F.col("key").alias("via_id"), F.col("size").alias("s1")), "via_id")
              .join(qualified.select(F.col("key").alias("recommended_id"), F.col("size").alias("s2")),
                    "recommended_id"))
@@ -78,7 +80,11 @@ def recommend_by_followers(edges: DataFrame, min_followers: int = 20) -> DataFra
         Window.partitionBy("via_id").orderBy(sig9("jaccard").desc(), F.col("recommended_id").asc())))
     probe = via.join(n_follows, "user_id")
     cands = ranked.select(F.col("via_id").alias("_w"), "recommended_id", "jaccard", "_r")
-    cand = (probe.join(cands, (F.col("via_id") == F.col("_w")) & (F.col("_r") <= F.col("n_follows") + 2))
+    # Each account asks for exactly its first n_follows + 2 ranks: an equi-join on
+    # (via, rank), so a popular via account is not compared with every follower.
+    wanted = probe.select("user_id", "via_id",
+                          F.explode(F.sequence(F.lit(1), F.col("n_follows") + 2)).alias("_want"))
+    cand = (wanted.join(cands, (F.col("via_id") == F.col("_w")) & (F.col("_want") == F.col("_r")))
             .select("user_id", "via_id", "recommended_id", "jaccard", "_r"))
     own = follows.select(F.col("key").alias("user_id"), F.col("member").alias("recommended_id"))
     kept = (cand.where(F.col("recommended_id") != F.col("user_id"))
@@ -108,5 +114,11 @@ def similar_user_paths(edges: DataFrame, account, account_size: int, min_follows
     first = (rows.join(F.broadcast(similar.withColumnRenamed("similar_id", "key")), "key", "left_semi")
              .select(F.col("key").alias("similar_id"), F.col("member").alias("mid_id")))
     second = rows.select(F.col("key").alias("mid_id"), F.col("member").alias("end_id"))
-    return (first.join(second, "mid_id").where(F.col("end_id") != F.lit(account))
+    # The second hop multiplies rows by the middle accounts' out-degrees; size the
+    # join by that product rather than by its small inputs.
+    out_degree = sizes.select(F.col("key").alias("mid_id"), F.col("size").alias("_d"))
+    volume = first.join(out_degree, "mid_id").agg(F.sum("_d")).first()[0]
+    n = partitions_for(edges.sparkSession, volume)
+    return (first.repartition(n, "mid_id").join(second.repartition(n, "mid_id").hint("merge"), "mid_id")
+            .where(F.col("end_id") != F.lit(account))
             .select("similar_id", "mid_id", "end_id").distinct())

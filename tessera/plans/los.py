@@ -109,7 +109,8 @@ def preprocess(spark: SparkSession, events: DataFrame, work: str, window_hours:
     """Fit vocabulary, means and scaler on the training admissions only, build
     features for every admission, validate them, and write both sets as Parquet
     partitioned by split.  Returns the written sets."""
-    window = fx.observation_window(events, window_hours)
+    # Written once: vocabulary, means, features and scaler all read it.
+    window = _saved(spark, fx.observation_window(events, window_hours), f"{work}/window")
     splits = window.select("hadm_id").distinct().select(
         "hadm_id", fx.split_label("hadm_id", eval_percent, seed).alias("split"))
     train_window = window.join(splits.where(F.col("split") == "train"), "hadm_id", "left_semi")
