@@ -87,10 +87,6 @@ def test_scaled_features_in_unit_interval(spark, odd_dir, work):
     assert out.where(F.exists("scaled_features", lambda x: (x < 0) | (x > 1))).count() == 0
 
 
-def _quality(rows):
-    return rows
-
-
 @pytest.mark.parametrize("kind", ["linear", "mlp"])
 def test_regressors_beat_the_mean(spark, work, kind):
     import os
