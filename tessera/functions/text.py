@@ -18,17 +18,19 @@ def _non_empty(pieces: Column) -> Column:
     return F.filter(pieces, lambda piece: piece != F.lit(""))
 
 
-def tag_tokens(tag: Column | str) -> Column:
+def tag_tokens(tag: Column | str, keep_empty: bool = False) -> Column:
     """Array of normalised tokens of a raw tag: lower-cased, split on separators,
-    empty pieces dropped.  A null tag gives null, which ``explode`` turns into no rows."""
-    return _non_empty(F.split(F.lower(F.col(tag) if isinstance(tag, str) else tag),
-                              TAG_SEPARATOR_PATTERN))
+    empty pieces dropped (kept with ``keep_empty``, as a leading or trailing
+    separator yields one).  A null tag gives null, which ``explode`` turns into no rows."""
+    pieces = F.split(F.lower(F.col(tag) if isinstance(tag, str) else tag), TAG_SEPARATOR_PATTERN)
+    return pieces if keep_empty else _non_empty(pieces)
 
 
-def title_words(title: Column | str) -> Column:
-    """Array of the words of a title, case and punctuation kept, year removed."""
-    return _non_empty(F.split(F.col(title) if isinstance(title, str) else title,
-                              TITLE_SEPARATOR_PATTERN))
+def title_words(title: Column | str, lowercase: bool = False) -> Column:
+    """Array of the words of a title, punctuation kept, year removed; case kept
+    unless ``lowercase``, which makes title words comparable with tag tokens."""
+    col = F.col(title) if isinstance(title, str) else title
+    return _non_empty(F.split(F.lower(col) if lowercase else col, TITLE_SEPARATOR_PATTERN))
 
 
 def blank_terms(text: Column | str) -> Column:

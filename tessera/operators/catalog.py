@@ -9,10 +9,12 @@ from tessera.functions import sig9
 from tessera.operators.ranking import top_k
 
 
-def tag_usage(tags: DataFrame, tag: str = "tag") -> DataFrame:
-    """``(tag, uses)``: rows per raw tag string, compared exactly; null tags ignored."""
-    return (tags.where(F.col(tag).isNotNull())
-            .groupBy(tag).agg(F.count(F.lit(1)).alias("uses")))
+def tag_usage(tags: DataFrame, tag: str = "tag", ordered: bool = False) -> DataFrame:
+    """``(tag, uses)``: rows per raw tag string, compared exactly; null tags ignored.
+    With ``ordered``, sorted case-insensitively (then exactly) by a range-partitioned sort."""
+    usage = (tags.where(F.col(tag).isNotNull())
+             .groupBy(tag).agg(F.count(F.lit(1)).alias("uses")))
+    return usage.orderBy(F.lower(F.col(tag)), F.col(tag)) if ordered else usage
 
 
 def tag_movie_sets(tags: DataFrame, tag: str = "tag", item: str = "movie_id",
@@ -57,8 +59,11 @@ def titles_containing(catalog: DataFrame, word: str, title: str = "title") -> Da
 
 
 def items_with_tag_containing(tags: DataFrame, spellings: list[str], tag: str = "tag",
-                              item: str = "movie_id") -> DataFrame:
-    """Distinct items with a raw tag containing any of ``spellings`` (case-sensitive)."""
+                              item: str = "movie_id", exact: bool = False) -> DataFrame:
+    """Distinct items with a raw tag containing any of ``spellings`` (case-sensitive),
+    or equal to one of them with ``exact``."""
+    if exact:
+        return tags.where(F.col(tag).isin(list(spellings))).select(item).distinct()
     cond = F.lit(False)
     for s in spellings:
         cond = cond | F.col(tag).contains(s)

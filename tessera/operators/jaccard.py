@@ -158,6 +158,15 @@ def both_directions(pairs: DataFrame, n1: str, n2: str, out_key: str, out_other:
     return one.unionByName(two)
 
 
+def neighbors_from_pairs(pairs: DataFrame, key, n1: str, n2: str, out: str = "other") -> DataFrame:
+    """``(other, i, u, jaccard)`` of one key, read from either side of an
+    upper-triangle pair table (a single filter, no self-join)."""
+    hit = (F.col(n1) == F.lit(key)) | (F.col(n2) == F.lit(key))
+    other = F.when(F.col(n1) == F.lit(key), F.col(n2)).otherwise(F.col(n1))
+    rest = [c for c in pairs.columns if c not in (n1, n2)]
+    return pairs.where(hit).select(other.alias(out), *rest)
+
+
 def anchored_overlap(rows: DataFrame, anchor_members: DataFrame) -> DataFrame:
     """``(key, i)`` for every key sharing at least one member with the anchor set.
 

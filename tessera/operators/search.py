@@ -13,19 +13,20 @@ from tessera.operators.ranking import top_k
 
 
 def tokenize_tags(tags: DataFrame, tag: str = "tag", keep: tuple[str, ...] = (
-        "movie_id", "user_id"), ts: str | None = "tagged_at", out: str = "token") -> DataFrame:
+        "movie_id", "user_id"), ts: str | None = "tagged_at", out: str = "token",
+        keep_empty: bool = False) -> DataFrame:
     """One row per token occurrence of every raw tag; null, empty and
-    punctuation-only tags give no rows."""
-    cols = [F.col(c) for c in keep] + [F.explode(tag_tokens(tag)).alias(out)]
+    punctuation-only tags give no rows unless ``keep_empty``."""
+    cols = [F.col(c) for c in keep] + [F.explode(tag_tokens(tag, keep_empty)).alias(out)]
     if ts:
         cols.append(F.col(ts))
     return tags.select(*cols)
 
 
 def tokenize_titles(catalog: DataFrame, item: str = "movie_id", title: str = "title",
-                    out: str = "word") -> DataFrame:
+                    out: str = "word", lowercase: bool = False) -> DataFrame:
     """One row per word occurrence of every title, release year removed."""
-    return catalog.select(item, F.explode(title_words(title)).alias(out))
+    return catalog.select(item, F.explode(title_words(title, lowercase)).alias(out))
 
 
 def tokenize_text(docs: DataFrame, doc: str = "doc_id", text: str = "text",
@@ -34,10 +35,12 @@ def tokenize_text(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     return docs.select(doc, F.explode(blank_terms(text)).alias(out))
 
 
-def query_terms(spark: SparkSession, query: str | list[str]) -> DataFrame:
+def query_terms(spark: SparkSession, query: str | list[str], lowercase: bool = False) -> DataFrame:
     """``(term, mult)`` of a query: pieces split on single blanks, empty pieces
-    dropped, a repeated term counted with its multiplicity."""
+    dropped, a repeated term counted with its multiplicity; lower-cased on request."""
     pieces = query.split(" ") if isinstance(query, str) else list(query)
+    if lowercase:
+        pieces = [p.lower() for p in pieces]
     counts = Counter(p for p in pieces if p != "")
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("mult", T.LongType())])
     return spark.createDataFrame(sorted(counts.items()), schema)

@@ -9,9 +9,9 @@ from tessera.operators import catalog as ops
 from tessera.plans.tables import load
 
 
-def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each raw tag string is used."""
-    return ops.tag_usage(load(spark, data_dir, "movie_tags"))
+def tag_counts(spark: SparkSession, data_dir: str, ordered: bool = True) -> DataFrame:
+    """How often each raw tag string is used, listed case-insensitively."""
+    return ops.tag_usage(load(spark, data_dir, "movie_tags"), ordered=ordered)
 
 
 def tag_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +39,9 @@ def search_by_title(spark: SparkSession, data_dir: str, word: str = "Night", min
 
 
 def search_by_tag(spark: SparkSession, data_dir: str,
-                  spellings: tuple[str, ...] = ("Funny", "funny")) -> DataFrame:
-    """Catalog movies carrying a raw tag that contains any of ``spellings``."""
-    tagged = ops.items_with_tag_containing(load(spark, data_dir, "movie_tags"), list(spellings))
+                  spellings: tuple[str, ...] = ("Funny", "funny"), exact: bool = False) -> DataFrame:
+    """Catalog movies carrying a raw tag that contains (or equals) any of ``spellings``."""
+    tagged = ops.items_with_tag_containing(load(spark, data_dir, "movie_tags"), list(spellings), exact=exact)
     return load(spark, data_dir, "movie_catalog").join(tagged, "movie_id", "left_semi")
 
 

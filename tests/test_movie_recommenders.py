@@ -143,3 +143,15 @@ def test_worked_corpus(spark):
         if t in ("are", "beautiful", "bee"):
             score[d] += r.tf_idf
     assert score[1] == pytest.approx(2.333333, abs=1e-6) and score[4] == pytest.approx(1.0)
+
+
+def test_options(spark):
+    from tessera.functions import tag_tokens, title_words
+    from tessera.operators.jaccard import neighbors_from_pairs
+    df = spark.createDataFrame([("!Funny-Heist!", "Night Of (1999) Life")], "tag string, title string")
+    r = df.select(tag_tokens("tag").alias("a"), tag_tokens("tag", keep_empty=True).alias("b"),
+                  title_words("title", lowercase=True).alias("c")).first()
+    assert r.a == ["funny", "heist"] and r.b == ["", "funny", "heist", ""] and r.c == ["night", "of", "life"]
+    pairs = spark.createDataFrame([(1, 2, 0.5), (2, 3, 0.25), (3, 4, 1.0)], "a long, b long, jaccard double")
+    got = {(x.other, x.jaccard) for x in neighbors_from_pairs(pairs, 2, "a", "b").collect()}
+    assert got == {(1, 0.5), (3, 0.25)}
