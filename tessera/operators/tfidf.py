@@ -9,7 +9,7 @@ MLlib's HashingTF/IDF use raw counts and a smoothed natural log, so they are not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,12 +32,21 @@ def _document_count(counts: DataFrame, doc: str):
     return counts.agg(F.count_distinct(doc)).scalar()
 
 
+def _total(counts: DataFrame, doc: str, n_docs) -> Column:
+    """``N`` as a column: an override (a number, or a scalar column such as a
+    count taken straight from the documents table), else a lazy count of the
+    documents that have terms."""
+    if n_docs is None:
+        return _document_count(counts, doc)
+    return n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
+
+
 def inverse_document_frequency(tokens: DataFrame, doc: str = "doc_id", term: str = "term",
                                n_docs=None) -> DataFrame:
     """``(term, n, idf)``.  ``N`` is a lazy scalar subquery over the same counts
     unless ``n_docs`` overrides it."""
     counts = term_counts(tokens, doc, term)
-    total = F.lit(n_docs) if n_docs is not None else _document_count(counts, doc)
+    total = _total(counts, doc, n_docs)
     return (counts.groupBy(term).agg(F.count(F.lit(1)).alias("n"))
             .withColumn("idf", F.log2(total / F.col("n"))))
 
@@ -48,7 +57,7 @@ def tfidf(tokens: DataFrame, doc: str = "doc_id", term: str = "term", n_docs=Non
     The per-term document counts are joined back on ``term``; adaptive execution
     broadcasts them when the vocabulary is small and splits skewed terms otherwise."""
     counts = term_counts(tokens, doc, term)
-    total = F.lit(n_docs) if n_docs is not None else _document_count(counts, doc)
+    total = _total(counts, doc, n_docs)
     tf = (counts.withColumn("f_max", F.max("f").over(Window.partitionBy(doc)))
           .withColumn("tf", F.col("f") / F.col("f_max")))
     df_n = counts.groupBy(term).agg(F.count(F.lit(1)).alias("n"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import sig9
+from tessera.functions import blank_terms, sig9
 from tessera.operators import search as ops
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.tfidf import inverse_document_frequency, term_frequency, tfidf
@@ -91,6 +91,13 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tokenize_text(load(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def _corpus_size(spark: SparkSession, data_dir: str):
+    """Documents with at least one term, counted on the documents table itself
+    (document ids are unique), so N needs no pass over the term counts."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return docs.where(F.size(blank_terms("text")) > 0).agg(F.count_distinct("doc_id")).scalar()
+
+
 def corpus_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Max-normalised term frequency of every term in every document."""
     return term_frequency(_corpus(spark, data_dir), "doc_id", "term").select("doc_id", "term", "f", "tf")
@@ -98,11 +105,12 @@ def corpus_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsmoothed base-2 inverse document frequency of every corpus term."""
-    return inverse_document_frequency(_corpus(spark, data_dir), "doc_id", "term")
+    return inverse_document_frequency(_corpus(spark, data_dir), "doc_id", "term",
+                                      n_docs=_corpus_size(spark, data_dir))
 
 
 def corpus_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf(_corpus(spark, data_dir), "doc_id", "term")
+    return tfidf(_corpus(spark, data_dir), "doc_id", "term", n_docs=_corpus_size(spark, data_dir))
 
 
 def corpus_tfidf(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
