@@ -76,8 +76,9 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_max_scale(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Admission features scaled to [0, 1]; the bounds are saved as state."""
-    feats = admission_features(spark, data_dir)
-    scaler = _saved(spark, fx.fit_min_max(feats), f"{work_dir(spark, 'min_max_scale', work)}/state/scaler")
+    work = work_dir(spark, "min_max_scale", work)
+    feats = _saved(spark, admission_features(spark, data_dir), f"{work}/features")
+    scaler = _saved(spark, fx.fit_min_max(feats), f"{work}/state/scaler")
     return fx.apply_min_max(feats, scaler).select("hadm_id", "scaled_features", "coverage", "los_hours")
 
 
