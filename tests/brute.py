@@ -1,4 +1,4 @@
-"""Plain-Python reference computations over small tables, for checking jobs
+"""Plain-Python versions of the computations over small tables, for checking jobs
 whose results are not stated in SQL."""
 
 from __future__ import annotations
