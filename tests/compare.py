@@ -55,7 +55,7 @@ def _coarse(v):
 
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-12)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
@@ -64,7 +64,8 @@ def _close(a, b) -> bool:
 def _tolerant_equal(s_rows, d_rows) -> bool:
     """Pair rows by a coarse key (floats to six significant digits) and compare
     floats with a relative tolerance: sums taken in a different order may differ
-    in the last bit and cross a rounding boundary."""
+    in the last bit, and after rounding to nine significant digits that can show
+    as one unit in the ninth digit."""
     if len(s_rows) != len(d_rows):
         return False
     key = lambda r: repr(_coarse(r))
