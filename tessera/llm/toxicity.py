@@ -43,6 +43,8 @@ LETTERS = 64
 LONGEST = 24
 #: Labelled documents to learn from, and words of each label and landmarks taken from them.
 SAMPLE, EXAMPLES, LANDMARKS = 12_000, 2000, 300
+#: Clean words searched for those that the first machine gets wrong.
+POOL = 40_000
 FLOOR = -3.0
 THRESHOLD = 0.7
 #: Four or more single letters set apart by a blank or a sign.
@@ -149,42 +151,39 @@ def support_vectors(x: np.ndarray, side: np.ndarray, weight: np.ndarray, penalty
     return plane
 
 
-def train_words(counts: pd.DataFrame, toxic_share: float) -> Judge:
-    """The machine trained on words with the number of their uses in toxic and clean documents."""
-    n, t = counts.clean + counts.toxic, counts.toxic
-    with np.errstate(divide="ignore", invalid="ignore"):
-        share = np.clip(t / n, 1e-9, 1 - 1e-9)
-        gain = 2 * n * (share * np.log(share / toxic_share) + (1 - share) * np.log((1 - share) / (1 - toxic_share)))
-    counts = counts.assign(share=share, gain=np.where(share > toxic_share, gain, 0.0)).sort_values(["gain", "word"], ascending=[False, True])
-    # a word is telling if chance alone would hardly bring up one as good among all words
-    bar = 2 * np.log(max(len(counts), 2)) + 2
-    telling = counts[(counts.gain > bar) & (counts.share > 0.5)].head(EXAMPLES)
-    if telling.empty:
-        telling = counts[counts.share > 0.5].head(10)
-    clean = counts[(counts.toxic <= counts.clean * 2 * toxic_share)]
-    clean = pd.concat([clean.sort_values(["clean", "word"], ascending=[False, True]).head(EXAMPLES // 2),
-                       clean.sort_values("word").iloc[::max(1, len(clean) // EXAMPLES)]]).drop_duplicates("word")
+def train_words(telling: pd.DataFrame, often: pd.DataFrame, others: pd.DataFrame, words: int, toxic_share: float) -> Judge:
+    """The machine trained on words with the number of their uses in toxic and clean documents.
+
+    ``telling`` may hold words that are toxic by chance; a word is taken if chance would
+    hardly bring up one as good among all ``words``.
+    """
+    n = telling.clean + telling.toxic
+    share = np.clip(telling.toxic / n, 1e-9, 1 - 1e-9)
+    gain = 2 * n * (share * np.log(share / toxic_share) + (1 - share) * np.log((1 - share) / (1 - toxic_share)))
+    telling = telling.assign(gain=gain).sort_values(["gain", "word"], ascending=[False, True])
+    sure = telling[telling.gain > 2 * np.log(max(words, 2)) + 2].head(EXAMPLES)
+    telling = telling.head(10) if sure.empty else sure
+    clean = pd.concat([often, others.head(EXAMPLES)]).drop_duplicates("word")
     weights = np.zeros(LETTERS**3)
     offset = 0.0
     if telling.empty or clean.empty:
         return Judge(weights, FLOOR)
     everything = clean.word.tolist()
-    pool = counts[(counts.toxic <= counts.clean * 2 * toxic_share) & (counts.clean > 1)].word.tolist()
+    pool = others.word.tolist()
     for again in range(2):
-        words = telling.word.tolist() + everything
+        examples = telling.word.tolist() + everything
         landmarks = telling.word.tolist()[:LANDMARKS // 2]
         landmarks += everything[::max(1, len(everything) // (LANDMARKS - len(landmarks)))]
         rows, codes, values = triples(landmarks)
-        table = np.zeros((LETTERS**3, 1), np.float32)
         used, place = np.unique(codes, return_inverse=True)
         table = np.zeros((len(used) + 1, len(landmarks)))
         table[place, rows] = values
         gram = table.T @ table
         level, axes = np.linalg.eigh(gram)
         half = axes[:, level > 1e-6] / np.sqrt(level[level > 1e-6])
-        x = np.zeros((len(words), len(landmarks)))
-        for lo in range(0, len(words), 500):
-            r, c, v = triples(words[lo:lo + 500])
+        x = np.zeros((len(examples), len(landmarks)))
+        for lo in range(0, len(examples), 500):
+            r, c, v = triples(examples[lo:lo + 500])
             at = np.searchsorted(used, c)
             at[(at == len(used)) | (used[np.minimum(at, len(used) - 1)] != c)] = len(used)
             first = np.flatnonzero(np.r_[True, r[1:] != r[:-1]])
@@ -228,8 +227,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     uses = texts.mapInArrow(word_uses, "word string, last long, toxic int").distinct()
     counts = uses.groupBy(F.regexp_replace("word", r"[^\p{L}]", "").alias("word")).agg(
         F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic")).where(
-        "clean + toxic > 1 and length(word) > 1").toPandas()
-    judge = train_words(counts, toxic / total)
+        "clean + toxic > 1 and length(word) > 1").cache()
+    words, most = counts.count(), 2 * toxic / total
+    telling = counts.where("toxic > clean").orderBy(F.desc("toxic"), "clean", "word").limit(2 * EXAMPLES)
+    clean = counts.where(F.col("toxic") <= F.col("clean") * most)
+    often = clean.orderBy(F.desc("clean"), "word").limit(EXAMPLES // 2)
+    others = clean.orderBy(F.xxhash64("word"), "word").limit(POOL)
+    judge = train_words(telling.toPandas(), often.toPandas(), others.toPandas(), words, toxic / total)
+    counts.unpersist()
     shared = spark.sparkContext.broadcast((judge.weights.astype(np.float32), judge.offset))
     tops = "top1 double, top2 double, top3 double"
     seen = texts.select("text", "toxic").mapInArrow(margins(shared), f"text string, toxic int, {tops}")

@@ -35,7 +35,9 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
             for step, front, end in ((1, "www.", "com/en/"), (5, "blog.", "net/fr/"), (7, "", "org/de/"), (11, "m.", "com/es/")):
                 rows.append((f"https://{front}{word}-{words[(i + step) % len(words)]}.example.{end}{i * 37}", label))
     syllables = ("th", "er", "on", "an", "ti", "re", "he", "in")
-    rows += [(f"https://{a}{b}ing.example.{end}", 0.0) for a in syllables for b, end in zip(syllables, ("com/en/37", "net/fr/11.html", "org/es/23") * 3)]
+    ends = ("com/en/37", "net/fr/11.html", "org/es/23", "com/de/5", "org/en/81")
+    rows += [(f"https://{front}{a}{b}{c}.example.{ends[(i + j) % len(ends)]}", 0.0) for i, a in enumerate(syllables)
+             for j, b in enumerate(syllables) for front, c in (("www.", ""), ("", "ing"), ("blog.", "ed"))]
     return spark.createDataFrame(rows, "url string, blocked double")
 
 
