@@ -101,8 +101,13 @@ class Judge:
     offset: float
 
     def words(self, words: list[str]) -> np.ndarray:
-        rows, codes, values = triples(words)
-        return np.maximum(np.bincount(rows, values * self.weights[codes], len(words)) + self.offset, FLOOR)
+        """Margin of each word, a few thousand at a time, as the triples take a hundred times the space."""
+        out = [np.zeros(0)]
+        for lo in range(0, len(words), 2000):
+            part = words[lo:lo + 2000]
+            rows, codes, values = triples(part)
+            out.append(np.bincount(rows, values * self.weights[codes], len(part)))
+        return np.maximum(np.concatenate(out) + self.offset, FLOOR)
 
 
 def word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,8 +187,8 @@ def train_words(telling: pd.DataFrame, often: pd.DataFrame, others: pd.DataFrame
         level, axes = np.linalg.eigh(gram)
         half = axes[:, level > 1e-6] / np.sqrt(level[level > 1e-6])
         x = np.zeros((len(examples), len(landmarks)))
-        for lo in range(0, len(examples), 500):
-            r, c, v = triples(examples[lo:lo + 500])
+        for lo in range(0, len(examples), 50):
+            r, c, v = triples(examples[lo:lo + 50])
             at = np.searchsorted(used, c)
             at[(at == len(used)) | (used[np.minimum(at, len(used) - 1)] != c)] = len(used)
             first = np.flatnonzero(np.r_[True, r[1:] != r[:-1]])
