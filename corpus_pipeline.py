@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.decontaminate import find_items
+from tessera.llm.jobs import read_texts
 from tessera.llm.line_templates import drop_recurring_lines
 from tessera.llm.mixing import words_taken
 from tessera.llm.near_text import near_duplicates
@@ -19,7 +20,7 @@ from tessera.llm.toxicity import THRESHOLD, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    labels = read_texts(spark, f"{sf_dir}/labels.parquet")
     return score_toxicity(docs, labels).where(F.col("score") < THRESHOLD).select(*docs.columns)
 
 
@@ -55,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``."""
-    store, docs = Store(spark, "corpus"), spark.read.parquet(f"{sf_dir}/documents.parquet")
+    store, docs = Store(spark, "corpus"), read_texts(spark, f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         docs = store.save(f"stage{number}", stage(spark, docs, sf_dir))
         if number:

@@ -21,6 +21,16 @@ from tessera.llm.toxicity import THRESHOLD, score_toxicity
 from tessera.llm.url_filter import RULES, judge_urls, labelled_urls
 
 
+def read_texts(spark: SparkSession, path: str, rows: int = 1000) -> DataFrame:
+    """The table at ``path``, whose texts reach Python ``rows`` at a time.
+
+    Spark's default of 10,000 rows suits numbers; as many documents can fill a small executor.
+    The setting holds for the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return spark.read.parquet(path)
+
+
 def remainder(by: int):
     """crc32 of the document id, written as text, modulo ``by``."""
     return F.crc32(F.col("doc_id").cast("string")) % by
@@ -28,12 +38,12 @@ def remainder(by: int):
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, reads of each document."""
-    return words_taken(spark.read.parquet(f"{data_dir}/documents.parquet"), Store(spark, "source_mix"))
+    return words_taken(read_texts(spark, f"{data_dir}/documents.parquet"), Store(spark, "source_mix"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document; a third of the labels is held out to measure accuracy."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    docs = read_texts(spark, f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return score_toxicity(docs, labels, remainder(3) != 1).select(
         "doc_id", (remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
@@ -41,12 +51,12 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one to keep of each."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), Store(spark, "near_documents"))
+    return near_duplicates(read_texts(spark, f"{data_dir}/documents.parquet"), Store(spark, "near_documents"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found inside documents, with their place and number of edits."""
-    return find_items(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return find_items(read_texts(spark, f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +66,17 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines and sentences that recur across documents."""
-    return drop_recurring_lines(spark.read.parquet(f"{data_dir}/documents.parquet"), Store(spark, "recurring_lines"))
+    return drop_recurring_lines(read_texts(spark, f"{data_dir}/documents.parquet"), Store(spark, "recurring_lines"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in each document, by pattern and by context."""
-    return describe_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), Store(spark, "personal_data"))
+    return describe_personal_data(read_texts(spark, f"{data_dir}/documents.parquet"), Store(spark, "personal_data"))
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of each document; a tenth of the documents is held out."""
-    return score_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), Store(spark, "text_scores"), remainder(10) == 0)
+    return score_texts(read_texts(spark, f"{data_dir}/documents.parquet", 5000), Store(spark, "text_scores"), remainder(10) == 0)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +87,4 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document by its text and its site, and whether to keep it."""
-    return judge_quality(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return judge_quality(read_texts(spark, f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
