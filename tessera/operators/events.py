@@ -25,7 +25,7 @@ def status_label(error: str = "error", warning: str = "warning") -> F.Column:
 def value_timeline(events: DataFrame) -> DataFrame:
     """Numeric measurements over time with their status, ordered by subject,
     chart time and row id."""
-    ev = distinct_events(events).where(F.col("chart_time").isNotNull() & F.col("value_num").isNotNull())
+    ev = distinct_events(events.where(F.col("chart_time").isNotNull() & F.col("value_num").isNotNull()))
     return (ev.select("subject_id", "hadm_id", "row_id", "item_id", "chart_time", "value_num",
                       status_label().alias("status"))
             .orderBy("subject_id", "chart_time", "row_id"))

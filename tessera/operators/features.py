@@ -19,7 +19,8 @@ WINDOW_COLUMNS = ["row_id", "subject_id", "hadm_id", "item_id", "chart_time", "c
 
 def _ceil_hour(ts: F.Column) -> F.Column:
     """Round a zoneless timestamp up to a whole hour (unchanged when whole)."""
-    floor = F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:00:00"))
+    past = F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))
+    floor = ts - past
     return F.when(floor == ts, ts).otherwise(F.timestamp_add("HOUR", F.lit(1), floor))
 
 
@@ -27,8 +28,10 @@ def observation_window(events: DataFrame, window_hours: int = 1440) -> DataFrame
     """Each subject's events charted before ``T = ceil_hour(t0 + window_hours)``,
     ``t0`` being the subject's first chart time; the first event is always kept.
     ``has_caregiver`` flags a non-null caregiver and does not filter."""
-    ev = distinct_events(events).where(F.col("chart_time").isNotNull())
-    starts = ev.groupBy("subject_id").agg(F.min("chart_time").alias("t0"))
+    # filter first, so that it reaches the scan; repeats cannot change the first chart time
+    charted = events.where(F.col("chart_time").isNotNull())
+    ev = distinct_events(charted)
+    starts = charted.groupBy("subject_id").agg(F.min("chart_time").alias("t0"))
     ends = starts.select("subject_id", "t0",
                          _ceil_hour(F.timestamp_add("HOUR", F.lit(window_hours), F.col("t0"))).alias("t_end"))
     kept = ev.join(ends, "subject_id").where(

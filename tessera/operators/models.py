@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -248,8 +249,13 @@ def save_bundle(spark: SparkSession, root: str, model, state: dict[str, DataFram
 
 def load_latest(spark: SparkSession, root: str, state_names: tuple[str, ...] = ("vocabulary", "means", "scaler")):
     """``(model, state, folder)`` of the newest saved version under ``root``."""
-    newest = (spark.read.parquet(f"{root.rstrip('/')}/_versions")
-              .orderBy(F.col("saved_at").desc(), F.col("version").desc()).first())
+    try:
+        versions = spark.read.parquet(f"{root.rstrip('/')}/_versions")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no saved model under {root}") from err
+    newest = versions.orderBy(F.col("saved_at").desc(), F.col("version").desc()).first()
     if newest is None:
         raise FileNotFoundError(f"no saved model under {root}")
     folder = f"{root.rstrip('/')}/{newest['version']}"

@@ -65,8 +65,11 @@ def distinct_raters_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -
 
     Each task builds one sketch per movie and only sketches are shuffled, so a
     movie with a huge audience costs one sketch per task.  With ``lg_k = 14`` the
-    relative standard error is about 0.8%; small sets are held as exact coupon
-    lists, so counts up to a few hundred come out exact."""
+    relative standard error is about 0.8%.  Movies that the sketch puts at about a
+    hundred raters or fewer are counted exactly."""
     ratings = load(spark, data_dir, "ratings")
     est = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))
-    return ratings.groupBy("movie_id").agg(est.cast("bigint").alias("raters_est"))
+    sketched = ratings.groupBy("movie_id").agg(est.cast("bigint").alias("raters_est"))
+    few = sketched.where("raters_est <= 120").select("movie_id")
+    exact = ratings.join(few, "movie_id", "left_semi").groupBy("movie_id").agg(F.count_distinct("user_id").alias("raters"))
+    return sketched.join(exact, "movie_id", "left").select("movie_id", F.coalesce("raters", "raters_est").alias("raters_est"))

@@ -205,7 +205,7 @@ def predict_batch(spark: SparkSession, data_dir: str, work: str | None = None) -
     events = load(spark, data_dir, "chart_events")
     try:
         model, state, _ = mx.load_latest(spark, f"{work}/models")
-    except Exception:
+    except FileNotFoundError:
         train(spark, preprocess(spark, events, work), work)
         model, state, _ = mx.load_latest(spark, f"{work}/models")
     return write_predictions(spark, score_events(spark, events, model, state), f"{work}/predictions")
@@ -218,9 +218,9 @@ def model_save_load(spark: SparkSession, data_dir: str, work: str | None = None)
     _, saved = train(spark, sets, work)
     saved = _saved(spark, saved, f"{work}/prediction_saved")
     fresh = spark.newSession()
-    model, _, _ = mx.load_latest(fresh, f"{work}/models")
-    evals = fresh.read.parquet(f"{work}/sets").where(F.col("split") == "eval")
-    loaded = mx.score(model, evals).select("hadm_id", F.col("prediction").alias("prediction_loaded"))
+    model, state, _ = mx.load_latest(fresh, f"{work}/models")
+    loaded = score_events(fresh, load(fresh, data_dir, "chart_events"), model, state).select(
+        "hadm_id", F.col("predictions")[0].alias("prediction_loaded"))
     loaded = _saved(fresh, loaded, f"{work}/prediction_loaded")
     return (saved.select("hadm_id", F.col("prediction").alias("prediction_saved"))
             .join(spark.read.parquet(f"{work}/prediction_loaded"), "hadm_id"))

@@ -59,8 +59,8 @@ def quarantined(raw: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Full load: replace the clean table and the quarantine with this input.
     Re-running on the same input gives the same table."""
-    quarantined(raw).write.mode("overwrite").parquet(quarantine)
-    for_dates(clean_events(raw)).write.mode("overwrite").partitionBy("chart_date").parquet(table)
+    quarantined(raw).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(quarantine)
+    for_dates(clean_events(raw)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("chart_date").parquet(table)
     return read_clean(spark, table)
 
 

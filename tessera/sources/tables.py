@@ -57,7 +57,8 @@ EMPTY_MARK = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).option(
+        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS]")
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
@@ -73,7 +74,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+    # a full write also replaces partitions that the new rows no longer reach
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
