@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
@@ -150,6 +150,29 @@ def jaccard_pairs(df: DataFrame, key: str, member: str, min_set: int = 0,
                          u.alias("u"), (F.col("i") / u).alias("jaccard"))
 
 
+def close_pairs(df: DataFrame, key: str, member: str, percent: int, min_set: int = 1,
+                names: tuple[str, str] | None = None) -> DataFrame:
+    """All pairs of keys whose Jaccard is at least ``percent`` hundredths, without building the others.
+
+    Two such sets share a member among the rarest few of each: a set of *s* members
+    has at least ``percent * s / 100`` in common with the other, so leaving out one
+    fewer than that many keeps a shared one.  Only keys that meet there, and whose
+    sizes allow it, are compared in full.  Columns as in :func:`jaccard_pairs`."""
+    n1, n2 = names or (f"{key}_1", f"{key}_2")
+    sized = materialize(sized_rows(member_rows(df, key, member), min_set))
+    often = sized.groupBy("member").agg(F.count(F.lit(1)).alias("often"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("often", "member"))
+    rare = sized.join(often, "member").withColumn("place", place).where(
+        F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+    left = rare.select("member", F.col("key").alias("k1"), F.col("size").alias("size1"))
+    right = rare.select("member", F.col("key").alias("k2"), F.col("size").alias("size2"))
+    met = member_join(left, right).where(
+        100 * F.least("size1", "size2") >= percent * F.greatest("size1", "size2")).select("k1", "k2").distinct()
+    u, jaccard = jaccard_of()
+    return pair_overlap(met, "k1", "k2", sized.select("key", "member")).select(
+        F.col("k1").alias(n1), F.col("k2").alias(n2), "i", u, jaccard).where(100 * F.col("i") >= percent * F.col("u"))
+
+
 def both_directions(pairs: DataFrame, n1: str, n2: str, out_key: str, out_other: str) -> DataFrame:
     """Turn an upper-triangle pair table into one row per (key, other) in both directions."""
     rest = [c for c in pairs.columns if c not in (n1, n2)]

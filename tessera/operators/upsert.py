@@ -5,11 +5,11 @@ on row order, batching or repeats, and merging the same rows again is a no-op.""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
-
 
 def newest_first(ts: str = "rated_at", value: str = "rating") -> F.Column:
     """Ordering key: later ``ts`` wins and a null ``ts`` is older than any time;
@@ -30,27 +30,50 @@ def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _folder(spark: SparkSession, path: str):
+    """A path and its file system, wherever that is."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish(spark: SparkSession, merged: str, table: str) -> None:
+    """Replace the buckets of ``table`` that the rows at ``merged`` cover.  Doing it again changes nothing."""
+    (spark.read.parquet(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table))
+
+
+def finish_stopped_merges(spark: SparkSession, table: str) -> None:
+    """Publish again what a stopped job had merged but may not have published in full."""
+    log, fs = _folder(spark, f"{table}_merges")
+    for entry in (fs.listStatus(log) if fs.exists(log) else ()):
+        merged = entry.getPath().toString()
+        done, _ = _folder(spark, f"{merged}/_published")
+        if fs.exists(_folder(spark, f"{merged}/_SUCCESS")[0]) and not fs.exists(done):
+            publish(spark, merged, table)
+            fs.create(done).close()
+
+
 def merge_latest(spark: SparkSession, rows: DataFrame, table: str, keys: list[str],
                  bucket_key: str, buckets: int = 64, ts: str = "rated_at", value: str = "rating") -> DataFrame:
     """Upsert ``rows`` into the table at ``table`` (created when absent).
 
     The table is partitioned by a hash bucket of ``bucket_key``; only the buckets
-    the rows touch are read, merged and rewritten (dynamic partition overwrite).
-    The merged buckets are checkpointed to the shared checkpoint folder first, so
-    the rewrite does not read the files it replaces."""
+    the rows touch are read, merged and rewritten.  Give a large table many
+    ``buckets``, and always the same number.  Merged buckets are first written in
+    full beside the table, in ``<table>_merges``, so a job stopped while it replaces
+    them loses nothing: the next merge finishes its work.  One merge may run at a time."""
     columns = rows.columns
-    incoming = latest_per_key(rows, keys, ts, value).withColumn("bucket", bucket_of(bucket_key, buckets))
-    try:
-        existing = spark.read.parquet(table)
-        touched = incoming.select("bucket").distinct()
-        current = existing.join(touched, "bucket", "left_semi").select(*columns, "bucket")
-        combined = latest_per_key(current.unionByName(incoming), keys + ["bucket"], ts, value)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        combined = incoming
-    checkpoint_root(spark)
-    combined = combined.checkpoint(eager=True)
-    (combined.select(*columns, "bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+    finish_stopped_merges(spark, table)
+    rows = rows.withColumn("bucket", bucket_of(bucket_key, buckets))
+    combined = latest_per_key(rows, keys + ["bucket"], ts, value)
+    where, fs = _folder(spark, table)
+    if fs.exists(where):
+        # a list of literals lets the scan skip the other buckets' folders
+        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+        current = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(*columns, "bucket")
+        combined = latest_per_key(current.unionByName(combined), keys + ["bucket"], ts, value)
+    merged = f"{table}_merges/{uuid.uuid4().hex}"
+    combined.select(*columns, "bucket").write.parquet(merged)
+    publish(spark, merged, table)
+    fs.delete(_folder(spark, merged)[0], True)
     return spark.read.parquet(table).select(*columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import catalog as ops
+from tessera.operators.ranking import top_k
 from tessera.plans.tables import load
 
 
@@ -73,3 +74,24 @@ def distinct_raters_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -
     few = sketched.where("raters_est <= 120").select("movie_id")
     exact = ratings.join(few, "movie_id", "left_semi").groupBy("movie_id").agg(F.count_distinct("user_id").alias("raters"))
     return sketched.join(exact, "movie_id", "left").select("movie_id", F.coalesce("raters", "raters_est").alias("raters_est"))
+
+
+def top_taggers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The accounts writing most tags, and the share of all tags that each writes.
+
+    It shows how unevenly tag jobs are loaded, so repeated rows and blank tags count."""
+    counts = load(spark, data_dir, "movie_tags").where("tag is not null").groupBy("user_id").agg(F.count("*").alias("tags"))
+    shares = counts.withColumn("share", F.col("tags") / counts.agg(F.sum("tags")).scalar())
+    ranked = top_k(shares, [F.desc("tags"), F.asc("user_id")], n)
+    return ranked.select("user_id", "tags", "share", F.col("rank").cast("int").alias("rank"))
+
+
+def rating_activity_by_month(spark: SparkSession, data_dir: str, late_after: str = "1 hour") -> DataFrame:
+    """Deliveries of ratings per month and movie, and the share that arrived late.
+
+    The month is that of the rating itself; ratings without a time have none and are left out."""
+    late = F.col("received_at") > F.col("rated_at") + F.expr(f"interval {late_after}")
+    made = load(spark, data_dir, "rating_deliveries").where("rated_at is not null")
+    return made.groupBy(F.trunc(F.to_date("rated_at"), "month").alias("month"), "movie_id").agg(
+        F.count("*").alias("ratings"), F.count_if(late).alias("late_ratings")).withColumn(
+        "late_share", F.col("late_ratings") / F.col("ratings"))

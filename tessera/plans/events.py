@@ -69,3 +69,15 @@ def los_quantiles_approx(spark: SparkSession, data_dir: str,
     """Approximate quantiles of admission length of stay."""
     stays = ops.length_of_stay(_events(spark, data_dir))
     return ops.approx_quantiles(stays, "los_hours", list(quantiles))
+
+
+def item_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, number of numeric and text values and numeric range of every charted item.
+
+    It documents what the length-of-stay features impute; a NaN counts as no number."""
+    events = _events(spark, data_dir).select("row_id", "item_id", "value", "value_num", "value_uom").dropDuplicates(["row_id"])
+    number = F.when(~F.isnan("value_num"), F.col("value_num"))
+    return events.withColumn("number", number).groupBy("item_id").agg(
+        F.array_sort(F.collect_set("value_uom")).alias("units"), F.count("number").alias("numeric_values"),
+        F.count_if(F.col("number").isNull() & F.col("value").isNotNull()).alias("text_values"),
+        F.min("number").alias("min_value"), F.max("number").alias("max_value"))

@@ -78,6 +78,19 @@ def recommend_by_tags(spark: SparkSession, data_dir: str, query: str = "dark fun
     return ops.rank_titled(scored, load(spark, data_dir, "movie_catalog"), "score", k)
 
 
+def search_many(index: DataFrame, searches: DataFrame, catalog: DataFrame, min_fmax: int = 10, k: int = 10) -> DataFrame:
+    """The ``k`` best movies of every row of ``searches`` (search), from a saved tag index.
+
+    Each search is answered as :func:`recommend_by_tags` answers its text."""
+    terms = searches.select("search", F.explode(F.split("search", " ")).alias("term")).where("term != ''").groupBy(
+        "search", "term").agg(F.count("*").alias("mult"))
+    hits = index.where(F.col("f_max") >= min_fmax).select("movie_id", "term", "tf_idf").join(terms, "term")
+    scored = hits.groupBy("search", "movie_id").agg(F.sum(F.col("tf_idf") * F.col("mult")).alias("score"))
+    titled = scored.join(catalog.select("movie_id", "title"), "movie_id")
+    best = top_k_per_group(titled, ["search"], [sig9("score").desc(), F.col("title").asc(), F.col("movie_id").asc()], k)
+    return best.select("search", "movie_id", "title", "score", F.col("rank").cast("int").alias("rank"))
+
+
 def search_titles_and_tags(spark: SparkSession, data_dir: str, query: str = "Night river heist",
                            min_fmax: int = 3, k: int = 10, index: DataFrame | None = None) -> DataFrame:
     """Keyword search over title words and tag tokens together."""

@@ -3,8 +3,8 @@ by ``row_id`` and a clean Parquet table partitioned by chart date.
 
 The clean table itself is the de-duplication state: a merge inserts only
 ``row_id`` values it does not hold yet.  Repeats of a row keep their chart date,
-so the anti-join is on ``(chart_date, row_id)`` and only touches the partitions
-of the delivered dates (dynamic partition pruning)."""
+so the anti-join is on ``(chart_date, row_id)`` and only reads the partitions of
+the delivered dates."""
 
 from __future__ import annotations
 
@@ -78,7 +78,9 @@ def merge(spark: SparkSession, delivery: DataFrame, table: str, quarantine: str,
      .partitionBy("delivery").parquet(quarantine))
     incoming = clean_events(delivery)
     try:
-        present = spark.read.parquet(table).select("chart_date", "row_id")
+        # as many literals as the delivery has days, which lets the scan skip all other folders
+        dates = [r[0] for r in delivery.where(is_valid()).select(F.to_date("chart_time")).distinct().collect()]
+        present = spark.read.parquet(table).where(F.col("chart_date").isin(dates)).select("chart_date", "row_id")
         fresh = incoming.join(present, ["chart_date", "row_id"], "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):

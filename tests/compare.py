@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("movie_catalog", "ratings", "movie_tags", "follows", "chart_events", "atoms", "documents")
+TABLES = ("movie_catalog", "ratings", "rating_deliveries", "movie_tags", "follows", "chart_events", "atoms", "documents")
 SQL_DIR = Path(__file__).resolve().parent.parent / "tessera" / "plans"
 
 

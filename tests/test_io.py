@@ -1,9 +1,13 @@
 """Round trips, ingestion, merges and upserts."""
 
+import shutil
 from collections import Counter
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import upsert
 from tessera.operators.upsert import merge_latest
 from tessera.plans import io
 from tessera.sources import ingest as ing
@@ -45,3 +49,29 @@ def test_rating_upsert_ignores_batching_and_repeats(spark, odd_dir, work):
     for part in parts + parts[:1]:
         last = merge_latest(spark, part, f"{work}/b", ["user_id", "movie_id"], "user_id", 8)
     assert Counter(last.collect()) == whole
+
+
+def test_merge_stopped_while_publishing_loses_nothing(spark, odd_dir, work, monkeypatch):
+    ratings = spark.read.parquet(f"{odd_dir}/ratings.parquet").select(*RATINGS.fieldNames())
+    early, late = ratings.where("user_id % 3 > 0"), ratings.where("user_id % 3 = 0")
+    merge = lambda rows, name: merge_latest(spark, rows, f"{work}/{name}", ["user_id", "movie_id"], "user_id", 4)
+    merge(early, "stopped")
+
+    def stopped(spark, merged, table):
+        shutil.rmtree(next(Path(table).glob("bucket=*")))  # as a job leaves it that ends between delete and move
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(upsert, "publish", stopped)
+        merge(late, "stopped")
+    again = Counter(merge(late.limit(1), "stopped").collect())
+    assert again == Counter(merge(ratings, "whole").collect())
+
+
+def test_merge_reads_only_touched_buckets(spark, work):
+    rows = spark.range(100).selectExpr("id user_id", "id movie_id", "1.0D rating", "timestamp_ntz'2020-01-01 00:00:00' rated_at")
+    merge_latest(spark, rows, f"{work}/t", ["user_id", "movie_id"], "user_id", 8)
+    before = {p: p.stat().st_mtime_ns for p in Path(f"{work}/t").glob("bucket=*/*.parquet")}
+    merge_latest(spark, rows.where("user_id = 5"), f"{work}/t", ["user_id", "movie_id"], "user_id", 8)
+    kept = [p for p, at in before.items() if p.exists() and p.stat().st_mtime_ns == at]
+    assert len({p.parent for p in kept}) == 7

@@ -10,7 +10,8 @@ from pyspark.sql import Row
 
 from tessera.operators.search import tokenize_text
 from tessera.operators.tfidf import tfidf
-from tessera.plans import catalog, events, similarity
+from tessera.plans import catalog, events, search, similarity
+from tessera.plans.tables import load
 from tests.brute import jac, sets, sig9, table, tokens
 
 
@@ -155,3 +156,14 @@ def test_options(spark):
     pairs = spark.createDataFrame([(1, 2, 0.5), (2, 3, 0.25), (3, 4, 1.0)], "a long, b long, jaccard double")
     got = {(x.other, x.jaccard) for x in neighbors_from_pairs(pairs, 2, "a", "b").collect()}
     assert got == {(1, 0.5), (3, 0.25)}
+
+
+def test_batch_search_answers_like_single_searches(spark, small_dir):
+    index = search.tag_tfidf_index(spark, small_dir)
+    texts = ["dark funny heist", "funny funny", " dark", "no-such-tag"]
+    searches = spark.createDataFrame([(t,) for t in texts], "search string")
+    got = search.search_many(index, searches, load(spark, small_dir, "movie_catalog"), min_fmax=2).collect()
+    assert got
+    for text in texts:
+        one = search.recommend_by_tags(spark, small_dir, text, min_fmax=2, index=index).collect()
+        assert sorted((r.rank, r.movie_id) for r in got if r.search == text) == sorted((r.rank, r.movie_id) for r in one)
