@@ -87,7 +87,7 @@ def equal_width_histogram(values: DataFrame, col: str, count_name: str = "count"
 def hourly_item_profile(events: DataFrame) -> DataFrame:
     """24 hour-of-day counts per (subject, item), zeros kept.  One aggregation
     builds all 24 counters, then a positional explode lays them out."""
-    ev = distinct_events(events).where(F.col("chart_time").isNotNull())
+    ev = distinct_events(events.where(F.col("chart_time").isNotNull()))
     hour = F.hour("chart_time")
     counters = F.array(*[F.sum(F.when(hour == h, 1).otherwise(0)).cast("bigint") for h in range(24)])
     profile = ev.groupBy("subject_id", "item_id").agg(counters.alias("c"))
@@ -98,7 +98,7 @@ def hourly_item_profile(events: DataFrame) -> DataFrame:
 def top_items_with_others(events: DataFrame, keep: int = 10) -> DataFrame:
     """Per subject, items whose total exceeds the ``keep + 1``-th largest total
     (or 1) keep their own row; the rest fold into 'Others', which is always present."""
-    ev = distinct_events(events).where(F.col("chart_time").isNotNull())
+    ev = distinct_events(events.where(F.col("chart_time").isNotNull()))
     totals = ev.groupBy("subject_id", "item_id").agg(F.count(F.lit(1)).alias("total"))
     w = (Window.partitionBy("subject_id").orderBy(F.col("total").desc())
          .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -115,7 +115,7 @@ def top_items_with_others(events: DataFrame, keep: int = 10) -> DataFrame:
 def caregiver_item_quantity(events: DataFrame) -> DataFrame:
     """Per event with a numeric value: ``b = max(1, round((max - min) / 6))`` over the
     subject's values and ``quantity = b * round(value / b)``, halves away from zero."""
-    ev = distinct_events(events).where(F.col("value_num").isNotNull())
+    ev = distinct_events(events.where(F.col("value_num").isNotNull()))
     steps = (ev.groupBy("subject_id").agg(F.min("value_num").alias("lo"), F.max("value_num").alias("hi"))
              .select("subject_id", F.greatest(F.round((F.col("hi") - F.col("lo")) / 6.0), F.lit(1.0)).alias("b")))
     quantity = (F.col("b") * F.round(F.col("value_num") / F.col("b"))).cast("bigint")

@@ -10,6 +10,7 @@ from tessera.operators.jaccard import (
     anchored_overlap, jaccard_of, member_join, member_rows, pair_overlap, partitions_for, set_sizes,
 )
 from tessera.operators.ranking import top_k
+from tessera.sources.tables import write_parquet
 
 
 def top_degree(edges: DataFrame, side: str, out: str, k: int = 10) -> DataFrame:
@@ -122,3 +123,37 @@ def similar_user_paths(edges: DataFrame, account, account_size: int, min_follows
     return (first.repartition(n, "mid_id").join(second.repartition(n, "mid_id").hint("merge"), "mid_id")
             .where(F.col("end_id") != F.lit(account))
             .select("similar_id", "mid_id", "end_id").distinct())
+
+
+def influence(edges: DataFrame, work: str, damping: float = 0.85, precision: float = 5e-6) -> DataFrame:
+    """``(user_id, score)``: PageRank of every account that ``edges`` name, summing to one.
+
+    Repeated edges count once and self-follows not at all.  Accounts that follow nobody
+    pass their score on to all.  Each round is one join along the links and one grouped
+    sum, which combines a celebrity's incoming shares before the shuffle; it is written to
+    one of two folders in turn.  Rounds end when no score moves by more than ``precision`` of itself."""
+    spark = edges.sparkSession
+    links = edges.where("user_id != follows_id").select("user_id", "follows_id").distinct()
+    degrees = links.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
+    write_parquet(links.join(degrees, "user_id").select(
+        "user_id", "follows_id", (damping / F.col("degree")).alias("share")), f"{work}/links")
+    links = spark.read.parquet(f"{work}/links")
+    accounts = edges.select(F.explode(F.array("user_id", "follows_id")).alias("user_id")).where("user_id is not null").distinct()
+    n, turn = accounts.count(), 0
+    state = accounts.join(degrees, "user_id", "left").select(
+        "user_id", F.col("degree").isNotNull().alias("follows"), F.lit(1 / max(n, 1)).alias("score"), F.lit(1.0).alias("moved"))
+    while True:
+        write_parquet(state, f"{work}/state{turn % 2}")
+        state = spark.read.parquet(f"{work}/state{turn % 2}")
+        passed, moved = state.agg(F.sum(F.when(F.col("follows"), F.col("score"))), F.max("moved")).first()
+        if not n or moved <= precision:
+            return state.select("user_id", "score")
+        to_all = (1.0 - damping * (passed or 0.0)) / n
+        shares = links.join(state.select("user_id", "score"), "user_id").select(
+            F.col("follows_id").alias("user_id"), F.lit(None).cast("boolean").alias("follows"),
+            F.lit(None).cast("double").alias("old"), (F.col("score") * F.col("share")).alias("got"))
+        own = state.select("user_id", "follows", F.col("score").alias("old"), F.lit(0.0).alias("got"))
+        state = own.unionByName(shares).groupBy("user_id").agg(
+            F.max("follows").alias("follows"), F.max("old").alias("old"), (F.sum("got") + to_all).alias("score")).select(
+            "user_id", "follows", "score", (F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("moved"))
+        turn += 1

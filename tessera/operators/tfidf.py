@@ -65,3 +65,21 @@ def tfidf(tokens: DataFrame, doc: str = "doc_id", term: str = "term", n_docs=Non
             .withColumn("idf", F.log2(total / F.col("n")))
             .withColumn("tf_idf", F.col("tf") * F.col("idf"))
             .select(doc, term, "f", "f_max", "tf", "n", "idf", "tf_idf"))
+
+
+def tfidf_of(tokens: DataFrame, terms: list[str], doc: str = "doc_id", term: str = "term", n_docs=None) -> DataFrame:
+    """The rows of :func:`tfidf` for a few terms.
+
+    All terms are counted, as any of them may be the most frequent of its document,
+    but only the listed ones are carried on and scored."""
+    counts = term_counts(tokens, doc, term)
+    listed = F.col(term).isin(terms)
+    held = (counts.groupBy(doc)
+            .agg(F.max("f").alias("f_max"), F.collect_list(F.when(listed, F.struct(term, "f"))).alias("held"))
+            .where(F.size("held") > 0).select(doc, "f_max", F.inline("held")))
+    df_n = counts.where(listed).groupBy(term).agg(F.count(F.lit(1)).alias("n"))
+    return (held.join(df_n, term)
+            .withColumn("tf", F.col("f") / F.col("f_max"))
+            .withColumn("idf", F.log2(_total(counts, doc, n_docs) / F.col("n")))
+            .withColumn("tf_idf", F.col("tf") * F.col("idf"))
+            .select(doc, term, "f", "f_max", "tf", "n", "idf", "tf_idf"))

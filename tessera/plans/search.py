@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import blank_terms, sig9
 from tessera.operators import search as ops
 from tessera.operators.ranking import top_k, top_k_per_group
-from tessera.operators.tfidf import inverse_document_frequency, term_frequency, tfidf
+from tessera.operators.tfidf import inverse_document_frequency, term_frequency, tfidf, tfidf_of
 from tessera.plans.tables import load
 from tessera.session import work_dir
 from tessera.sources.tables import write_parquet
@@ -32,17 +32,21 @@ def tokenize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tokenize_titles(load(spark, data_dir, "movie_catalog"))
 
 
-def tag_index(tags: DataFrame) -> DataFrame:
-    """TF-IDF of tag tokens per movie (movies are documents)."""
-    tokens = ops.tokenize_tags(tags, keep=("movie_id",), ts=None, out="term")
-    return tfidf(tokens, "movie_id", "term").select(*INDEX_COLUMNS)
+def _index(tokens: DataFrame, terms: list[str] | None) -> DataFrame:
+    scored = tfidf(tokens, "movie_id") if terms is None else tfidf_of(tokens, terms, "movie_id")
+    return scored.select(*INDEX_COLUMNS)
+
+
+def tag_index(tags: DataFrame, terms: list[str] | None = None) -> DataFrame:
+    """TF-IDF of tag tokens per movie (movies are documents), of all tokens or the listed ones."""
+    return _index(ops.tokenize_tags(tags, keep=("movie_id",), ts=None, out="term"), terms)
 
 
-def title_tag_index(catalog: DataFrame, tags: DataFrame) -> DataFrame:
-    """TF-IDF over title words (case kept) stacked with tag tokens (lower-cased)."""
+def title_tag_index(catalog: DataFrame, tags: DataFrame, terms: list[str] | None = None) -> DataFrame:
+    """TF-IDF over title words (case kept) stacked with tag tokens (lower-cased), of all or the listed ones."""
     words = ops.tokenize_titles(catalog, out="term")
     tokens = ops.tokenize_tags(tags, keep=("movie_id",), ts=None, out="term")
-    return tfidf(words.unionByName(tokens), "movie_id", "term").select(*INDEX_COLUMNS)
+    return _index(words.unionByName(tokens), terms)
 
 
 def _write_index(spark: SparkSession, index: DataFrame, job: str, work: str | None) -> DataFrame:
@@ -65,7 +69,7 @@ def title_tag_tfidf_index(spark: SparkSession, data_dir: str, work: str | None =
 def recommend_by_tag(spark: SparkSession, data_dir: str, tag: str = "funny", min_fmax: int = 10,
                      k: int = 10, index: DataFrame | None = None) -> DataFrame:
     """Top movies for one tag token by TF-IDF score."""
-    index = index if index is not None else tag_index(load(spark, data_dir, "movie_tags"))
+    index = index if index is not None else tag_index(load(spark, data_dir, "movie_tags"), [tag])
     hits = index.where((F.col("term") == tag) & (F.col("f_max") >= min_fmax)).select("movie_id", "tf_idf")
     return ops.rank_titled(hits, load(spark, data_dir, "movie_catalog"), "tf_idf", k)
 
@@ -73,7 +77,7 @@ def recommend_by_tag(spark: SparkSession, data_dir: str, tag: str = "funny", min
 def recommend_by_tags(spark: SparkSession, data_dir: str, query: str = "dark funny heist",
                       min_fmax: int = 10, k: int = 10, index: DataFrame | None = None) -> DataFrame:
     """Movies ranked by the summed TF-IDF of a blank-separated list of tag tokens."""
-    index = index if index is not None else tag_index(load(spark, data_dir, "movie_tags"))
+    index = index if index is not None else tag_index(load(spark, data_dir, "movie_tags"), query.split(" "))
     scored = ops.score_query(index, ops.query_terms(spark, query), min_fmax=min_fmax)
     return ops.rank_titled(scored, load(spark, data_dir, "movie_catalog"), "score", k)
 
@@ -95,7 +99,8 @@ def search_titles_and_tags(spark: SparkSession, data_dir: str, query: str = "Nig
                            min_fmax: int = 3, k: int = 10, index: DataFrame | None = None) -> DataFrame:
     """Keyword search over title words and tag tokens together."""
     catalog = load(spark, data_dir, "movie_catalog")
-    index = index if index is not None else title_tag_index(catalog, load(spark, data_dir, "movie_tags"))
+    index = index if index is not None else title_tag_index(
+        catalog, load(spark, data_dir, "movie_tags"), query.split(" "))
     scored = ops.score_query(index, ops.query_terms(spark, query), min_fmax=min_fmax)
     return ops.rank_titled(scored, catalog, "score", k)
 
@@ -122,8 +127,10 @@ def corpus_inverse_document_frequency(spark: SparkSession, data_dir: str) -> Dat
                                       n_docs=_corpus_size(spark, data_dir))
 
 
-def corpus_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf(_corpus(spark, data_dir), "doc_id", "term", n_docs=_corpus_size(spark, data_dir))
+def corpus_index(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """TF-IDF of the documents, of all terms or the listed ones."""
+    tokens, size = _corpus(spark, data_dir), _corpus_size(spark, data_dir)
+    return tfidf(tokens, n_docs=size) if terms is None else tfidf_of(tokens, terms, n_docs=size)
 
 
 def corpus_tfidf(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -137,7 +144,7 @@ def most_significant_doc(spark: SparkSession, data_dir: str,
                          words: tuple[str, ...] = ("the", "and", "de", "der", "zzzq"),
                          index: DataFrame | None = None) -> DataFrame:
     """For each listed word that occurs, the document where it scores highest."""
-    index = index if index is not None else corpus_index(spark, data_dir)
+    index = index if index is not None else corpus_index(spark, data_dir, list(words))
     hits = index.where(F.col("term").isin(list(words))).select("term", "doc_id", "tf_idf")
     best = top_k_per_group(hits, ["term"], [sig9("tf_idf").desc(), F.col("doc_id").asc()], 1, "_r")
     return best.select("term", "doc_id", "tf_idf")
@@ -146,7 +153,7 @@ def most_significant_doc(spark: SparkSession, data_dir: str,
 def most_significant_docs(spark: SparkSession, data_dir: str, words: str = "the and of",
                           max_documents: int | None = 2, index: DataFrame | None = None) -> DataFrame:
     """Documents ranked by the summed TF-IDF of the query words."""
-    index = index if index is not None else corpus_index(spark, data_dir)
+    index = index if index is not None else corpus_index(spark, data_dir, words.split(" "))
     scored = ops.score_query(index, ops.query_terms(spark, words), doc="doc_id")
     ranked = top_k(scored, [sig9("score").desc(), F.col("doc_id").asc()], max_documents)
     return ranked.select("doc_id", "score", F.col("rank").cast("int").alias("rank"))

@@ -104,3 +104,20 @@ def test_similar_user_paths_matches_brute_force(spark, odd_dir):
     expected = {(s, m, t) for s in top for m in f[s] for t in f.get(m, ()) if t != account}
     got = {tuple(r) for r in similar_user_paths(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_influence_solves_its_equation(spark, odd_dir, work):
+    pdf = table(odd_dir, "follows")
+    f = sets((a, b) for a, b in zip(pdf.user_id, pdf.follows_id) if a != b)
+    got = {r.user_id: r.score for r in ops.influence(spark.read.parquet(f"{odd_dir}/follows.parquet"), work).collect()}
+    assert set(got) == {int(x) for c in pdf for x in pdf[c].dropna()} and sum(got.values()) == pytest.approx(1)
+    idle = sum(s for a, s in got.items() if a not in f)
+    want = dict.fromkeys(got, (0.15 + 0.85 * idle) / len(got))
+    for a, followees in f.items():
+        for b in followees:
+            want[b] += 0.85 * got[a] / len(followees)
+    assert got == pytest.approx(want, rel=1e-5)
+
+
+def test_influence_of_an_empty_graph_is_empty(spark, work):
+    assert ops.influence(spark.createDataFrame([], "user_id long, follows_id long"), work).count() == 0
