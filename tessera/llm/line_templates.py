@@ -6,10 +6,9 @@ three stretches left open, so units that differ in a name, a title or another fi
 share a template.  Words holding a digit are variable everywhere.  Units shorter
 than ``MIN_WORDS`` recur by chance and only go when both neighbours go.
 
-Copies of a document repeat all of its sentences, yet those are its content.  So a
-template recurs only if documents of at least ``MIN_DOCUMENTS`` fingerprints hold it and
-no fingerprint, which a document shares with most of its near copies, has more than
-``MOST_ALIKE`` of them.
+Copies of a document repeat all of its sentences, yet those are its content.  So each
+group of near-duplicate documents counts once, and a template recurs if at least
+``MIN_DOCUMENTS`` groups hold it.
 """
 
 from __future__ import annotations
@@ -24,15 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.near_text import near_duplicates
 from tessera.llm.store import Store
-from tessera.llm.words import byte_pieces, hashed_words, mixed, powers, shingles, word_spans
+from tessera.llm.words import byte_pieces, hashed_words, mixed, powers, word_spans
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEADING = 2
 MIN_WORDS, OPEN_WORDS = 6, 12
 MIN_DOCUMENTS = 4
-MOST_ALIKE = 0.4
 
 
 def units(data: np.ndarray, at: np.ndarray, starts: np.ndarray, ends: np.ndarray,
@@ -62,17 +61,13 @@ def template_keys(words: np.ndarray, start: np.ndarray, counts: np.ndarray) -> t
 
 
 def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each unit of at least ``MIN_WORDS`` words: its first sentence and their number, template keys and document fingerprint."""
+    """Each unit of at least ``MIN_WORDS`` words: its first sentence and their number, and template keys."""
     for batch in batches:
         for lo, hi, data, at in byte_pieces(batch.column("text")):
             starts, ends, per_row = word_spans(data, at)
             if not len(starts):
                 continue
             words = hashed_words(data, starts, ends)
-            runs, n = shingles(words, per_row)
-            full = np.flatnonzero(n)
-            prints = np.zeros(hi - lo, np.uint64)
-            prints[full] = np.minimum.reduceat(runs, (np.cumsum(n) - n)[full])
             digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
             words[digits[ends] > digits[starts]] = 1
             first, row, new_line = units(data, at, starts, ends, per_row)
@@ -91,8 +86,8 @@ def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at_ = np.concatenate([[0], np.cumsum(often[keep])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(lo, hi - lo).take(pa.array(row[keep])), pa.array(number[keep].astype(np.int32)), pa.array(span[keep].astype(np.int32)),
-                 pa.array(prints[row[keep]].view(np.int64)), pa.ListArray.from_arrays(pa.array(at_), pa.array(flat))],
-                names=["doc_id", "unit", "span", "print", "keys"])
+                 pa.ListArray.from_arrays(pa.array(at_), pa.array(flat))],
+                names=["doc_id", "unit", "span", "keys"])
 
 
 def without(text: str, gone: np.ndarray) -> tuple[str, int]:
@@ -137,16 +132,19 @@ def drop_recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
     """
     docs = docs.drop("n_dropped", "gone")
     found = store.save("units", docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        filed, "doc_id long, unit int, span int, print long, keys array<long>"))
-    held = found.select("print", F.explode("keys").alias("key")).groupBy("key", "print").agg(F.count("*").alias("n"))
-    recurring = held.groupBy("key").agg(F.count("*").alias("prints"), F.sum("n").alias("n"), F.max("n").alias("most")).where(
-        (F.col("prints") >= MIN_DOCUMENTS) & (F.col("most") <= MOST_ALIKE * F.col("n"))).select("key")
+        filed, "doc_id long, unit int, span int, keys array<long>"))
+    copies = store.save("copies", near_duplicates(docs, store).where("component_id != doc_id").groupBy(
+        F.col("doc_id").alias("copy")).agg(F.min("component_id").alias("original")))
+    store.drop("described", "classes", "groups", "cells")
+    held = found.join(copies, found.doc_id == copies.copy, "left").select(
+        F.coalesce("original", "doc_id").alias("group"), F.explode("keys").alias("key")).distinct()
+    recurring = held.groupBy("key").agg(F.count("*").alias("groups")).where(F.col("groups") >= MIN_DOCUMENTS).select("key")
     recurring = store.save("recurring", recurring)
     gone = found.select("doc_id", "unit", "span", F.explode("keys").alias("key")).join(recurring, "key", "left_semi").select(
         F.col("doc_id").alias("gone_from"), F.explode(F.sequence("unit", F.col("unit") + F.col("span") - 1)).alias("unit")).groupBy(
         "gone_from").agg(F.collect_set("unit").alias("gone"))
     gone = store.save("gone", gone)
-    store.drop("units", "recurring")
+    store.drop("units", "copies", "recurring")
     marked = docs.join(gone, F.col("doc_id") == F.col("gone_from"), "left").select(*docs.columns, "gone")
     schema = T.StructType([*docs.schema, T.StructField("n_dropped", T.IntegerType())])
     return marked.mapInArrow(shortened, schema)
