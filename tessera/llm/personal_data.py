@@ -2,8 +2,8 @@
 
 Each text is searched for e-mail and IP addresses, card and phone numbers.  These are the
 seeds.  What stands around a seed (the words before it, the word on either side, or a
-label such as ``phone:``) together with its outline makes a lexical pattern.  Other tokens
-that look like identifiers are candidates, and a table ties patterns to the seeds and
+label such as ``phone:``) makes a lexical pattern, kept apart for tokens with and without
+letters.  Other tokens that look like identifiers are candidates, and a table ties patterns to the seeds and
 candidates found in them.  Over a few rounds a pattern is trusted by the share of its
 distinct members already trusted as one kind, and a candidate by its most trusted
 pattern.  Candidates of highly trusted patterns become spans of that kind.
@@ -78,13 +78,13 @@ def base_spans(text: str) -> tuple[list[Span], list[Span]]:
 
 
 def contexts(text: str, start: int, end: int) -> list[str]:
-    """Lexical patterns around a span: what precedes it and what encloses it, with the outline of the span."""
-    outline = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d", "9", text[start:end]))
+    """Lexical patterns around a span: what precedes it and what encloses it, and whether the span has letters."""
+    form = "a" if re.search(r"[^\W\d_]", text[start:end]) else "9"
     before = WORD.findall(text[max(0, start - AROUND):start].lower())[-2:]
     after = WORD.findall(text[end:end + AROUND].lower())[:1]
-    found = [f"2 {' '.join(before)} {outline}"] if len(before) == 2 else []
-    found += [f"e {before[-1]} {after[0]} {outline}"] if before and after else []
-    return found + ([f"l {before[-1]} {outline}"] if before and before[-1][-1] in ":=#" else [])
+    found = [f"2 {' '.join(before)} {form}"] if len(before) == 2 else []
+    found += [f"e {before[-1]} {after[0]} {form}"] if before and after else []
+    return found + ([f"l {before[-1]} {form}"] if before and before[-1][-1] in ":=#" else [])
 
 
 def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
