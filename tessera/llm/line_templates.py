@@ -3,12 +3,14 @@
 A unit is a sentence or a line, which may hold several.  It is filed by its number of words, then
 by its leading words, then by all others; from ``OPEN_WORDS`` words on also with one of
 three stretches left open, so units that differ in a name, a title or another field
-share a template.  Words holding a digit are variable everywhere.  Units shorter
-than ``MIN_WORDS`` recur by chance and only go when both neighbours go.
+share a template.  Words holding a digit are variable, except in units shorter than
+``MIN_WORDS`` that have fewer than two others.
 
 Copies of a document repeat all of its sentences, yet those are its content.  So each
 group of near-duplicate documents counts once, and a template recurs if at least
-``MIN_DOCUMENTS`` groups hold it.
+``MIN_DOCUMENTS`` groups hold it.  Short units of common words also recur by chance, so a
+template must be in more groups: ``CHANCE`` for each unit like it that there would be if all
+words were drawn at random, each as often as the texts use it.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEADING = 2
 MIN_WORDS, OPEN_WORDS = 6, 12
 MIN_DOCUMENTS = 4
+CHANCE = 4
+#: Words are counted in a table of fixed size; those sharing a place count as one, which only raises what chance explains.
+PLACE_BITS = 22
 
 
 def units(data: np.ndarray, at: np.ndarray, starts: np.ndarray, ends: np.ndarray,
@@ -46,48 +51,85 @@ def units(data: np.ndarray, at: np.ndarray, starts: np.ndarray, ends: np.ndarray
     return first, row[first], new_line[first]
 
 
-def template_keys(words: np.ndarray, start: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each unit's templates, end to end, and their number: one, or three with a stretch left open."""
+def template_keys(words: np.ndarray, logs: np.ndarray, start: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Four keys of each unit, for all its words and with each of three stretches left open, and the summed ``logs`` of the fixed words."""
     up, down = powers(0xD6E8FEB86659FD93, len(words) + 1), powers(pow(0xD6E8FEB86659FD93, -1, 2**64), len(words) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:-1], dtype=np.uint64)])
-    keys = np.repeat(((total[start + counts] - total[start]) * down[start] + counts.astype(np.uint64) * np.uint64(8))[:, None], 3, 1)
-    wide = counts >= OPEN_WORDS
-    begin, rest = start[wide] + LEADING, counts[wide] - LEADING
+    summed = np.concatenate([[0.0], np.cumsum(logs)])
+    keys = np.repeat(((total[start + counts] - total[start]) * down[start] + counts.astype(np.uint64) * np.uint64(8))[:, None], 4, 1)
+    odds = np.repeat((summed[start + counts] - summed[start])[:, None], 4, 1)
+    begin, rest = np.minimum(start + LEADING, len(words)), np.maximum(counts - LEADING, 0)
     for k in range(3):
-        keys[wide, k] -= (total[begin + rest * (k + 1) // 3] - total[begin + rest * k // 3]) * down[start[wide]] - np.uint64(k + 1)
-    has = np.ones((len(counts), 3), bool)
-    has[~wide, 1:] = False
-    return mixed(keys[has]), np.where(wide, 3, 1)
+        low, high = begin + rest * k // 3, begin + rest * (k + 1) // 3
+        keys[:, k + 1] -= (total[high] - total[low]) * down[start] - np.uint64(k + 1)
+        odds[:, k + 1] -= summed[high] - summed[low]
+    return mixed(keys), odds
 
 
-def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each unit of at least ``MIN_WORDS`` words: its first sentence and their number, and template keys."""
+def places(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+
+def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each place of the word table occurs, and the number of units at place -1."""
+    table, n_units = np.zeros(1 << PLACE_BITS, np.int64), 0
     for batch in batches:
-        for lo, hi, data, at in byte_pieces(batch.column("text")):
+        for _, _, data, at in byte_pieces(batch.column("text")):
             starts, ends, per_row = word_spans(data, at)
-            if not len(starts):
-                continue
-            words = hashed_words(data, starts, ends)
-            digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
-            words[digits[ends] > digits[starts]] = 1
-            first, row, new_line = units(data, at, starts, ends, per_row)
-            counts = np.diff(np.r_[first, len(words)])
-            number = np.arange(len(first)) - np.searchsorted(row, row)
-            head = np.flatnonzero(new_line)
-            span = np.diff(np.r_[head, len(first)])
-            head, wide = head[span > 1], span[span > 1]
-            # lines of several sentences, after the sentences themselves
-            row, number, span = np.r_[row, row[head]], np.r_[number, number[head]], np.r_[np.ones(len(first), int), wide]
-            until = np.r_[first, len(words)][head + wide]
-            first, counts = np.r_[first, first[head]], np.r_[counts, until - first[head]]
-            keys, often = template_keys(words, first, counts)
-            keep = counts >= MIN_WORDS
-            flat = keys[np.repeat(keep, often)].view(np.int64)
-            at_ = np.concatenate([[0], np.cumsum(often[keep])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(lo, hi - lo).take(pa.array(row[keep])), pa.array(number[keep].astype(np.int32)), pa.array(span[keep].astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(at_), pa.array(flat))],
-                names=["doc_id", "unit", "span", "keys"])
+            if len(starts):
+                place, often = np.unique(places(hashed_words(data, starts, ends)), return_counts=True)
+                table[place] += often
+                n_units += len(units(data, at, starts, ends, per_row)[0])
+    used = np.flatnonzero(table)
+    yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, used]), pa.array(np.r_[n_units, table[used]])], names=["place", "n"])
+
+
+def word_logs(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """The log of each place's share of all words, and the number of units."""
+    rows = docs.select("text").mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    place, n = rows.column("place").to_numpy(), rows.column("n").to_numpy()
+    logs = np.zeros(1 << PLACE_BITS, np.float32)
+    logs[place[place >= 0]] = np.log(n[place >= 0] / max(1, n[place >= 0].sum()))
+    return logs, int(n[place < 0].sum())
+
+
+def filed(shared):
+    """A task that lists each unit: its first sentence and their number, and template keys with the groups that each needs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, n_units = shared.value
+        for batch in batches:
+            for lo, hi, data, at in byte_pieces(batch.column("text")):
+                starts, ends, per_row = word_spans(data, at)
+                if not len(starts):
+                    continue
+                words = hashed_words(data, starts, ends)
+                logs = table[places(words)].astype(float)
+                digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
+                variable = digits[ends] > digits[starts]
+                first, row, new_line = units(data, at, starts, ends, per_row)
+                counts = np.diff(np.r_[first, len(words)])
+                number = np.arange(len(first)) - np.searchsorted(row, row)
+                head = np.flatnonzero(new_line)
+                span = np.diff(np.r_[head, len(first)])
+                head, wide = head[span > 1], span[span > 1]
+                # lines of several sentences, after the sentences themselves
+                row, number, span = np.r_[row, row[head]], np.r_[number, number[head]], np.r_[np.ones(len(first), int), wide]
+                until = np.r_[first, len(words)][head + wide]
+                first, counts = np.r_[first, first[head]], np.r_[counts, until - first[head]]
+                keys, odds = template_keys(np.where(variable, np.uint64(1), words), np.where(variable, 0, logs), first, counts)
+                fixed = counts - np.diff(np.r_[0, np.cumsum(variable)][np.c_[first, first + counts]])[:, 0]
+                bare = np.flatnonzero((counts < MIN_WORDS) & (fixed < 2) & (fixed < counts))
+                keys[bare], odds[bare] = template_keys(words, logs, first[bare], counts[bare])
+                has = np.repeat((counts >= OPEN_WORDS)[:, None], 4, 1)
+                has[:, 0] = ~has[:, 0]
+                need = np.minimum(MIN_DOCUMENTS + CHANCE * n_units * np.exp(odds[has]), 2**31 - 1).astype(np.int32)
+                at_ = np.concatenate([[0], np.cumsum(has.sum(1))]).astype(np.int32)
+                pairs = pa.StructArray.from_arrays([pa.array(keys[has].view(np.int64)), pa.array(need)], names=["key", "need"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(lo, hi - lo).take(pa.array(row)), pa.array(number.astype(np.int32)),
+                     pa.array(span.astype(np.int32)), pa.ListArray.from_arrays(pa.array(at_), pairs)],
+                    names=["doc_id", "unit", "span", "keys"])
+    return run
 
 
 def without(text: str, gone: np.ndarray) -> tuple[str, int]:
@@ -131,16 +173,17 @@ def drop_recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
     ``doc_id`` keeps its text.  Rows sharing a ``doc_id`` lose the same units by number.
     """
     docs = docs.drop("n_dropped", "gone")
+    shared = docs.sparkSession.sparkContext.broadcast(word_logs(docs))
     found = store.save("units", docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        filed, "doc_id long, unit int, span int, keys array<long>"))
+        filed(shared), "doc_id long, unit int, span int, keys array<struct<key:long,need:int>>"))
     copies = store.save("copies", near_duplicates(docs, store).where("component_id != doc_id").groupBy(
         F.col("doc_id").alias("copy")).agg(F.min("component_id").alias("original")))
     store.drop("described", "classes", "groups", "cells")
     held = found.join(copies, found.doc_id == copies.copy, "left").select(
-        F.coalesce("original", "doc_id").alias("group"), F.explode("keys").alias("key")).distinct()
-    recurring = held.groupBy("key").agg(F.count("*").alias("groups")).where(F.col("groups") >= MIN_DOCUMENTS).select("key")
+        F.coalesce("original", "doc_id").alias("group"), F.inline("keys")).groupBy("key", "group").agg(F.max("need").alias("need"))
+    recurring = held.groupBy("key").agg(F.count("*").alias("groups"), F.max("need").alias("need")).where("groups >= need").select("key")
     recurring = store.save("recurring", recurring)
-    gone = found.select("doc_id", "unit", "span", F.explode("keys").alias("key")).join(recurring, "key", "left_semi").select(
+    gone = found.select("doc_id", "unit", "span", F.inline("keys")).join(recurring, "key", "left_semi").select(
         F.col("doc_id").alias("gone_from"), F.explode(F.sequence("unit", F.col("unit") + F.col("span") - 1)).alias("unit")).groupBy(
         "gone_from").agg(F.collect_set("unit").alias("gone"))
     gone = store.save("gone", gone)
