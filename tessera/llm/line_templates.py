@@ -1,7 +1,7 @@
 """Removing lines and sentences whose template recurs across documents, by a log-template tree.
 
 A unit is a sentence or a line, which may hold several.  It is filed by its number of words, then
-by its leading words, then by all others; from ``OPEN_WORDS`` words on also with one of
+by its leading words, then by all others; from ``MIN_WORDS`` words on also with one of
 three stretches left open, so units that differ in a name, a title or another field
 share a template.  Words holding a digit are variable, except in units shorter than
 ``MIN_WORDS`` that have fewer than two others.
@@ -120,8 +120,9 @@ def filed(shared):
                 fixed = counts - np.diff(np.r_[0, np.cumsum(variable)][np.c_[first, first + counts]])[:, 0]
                 bare = np.flatnonzero((counts < MIN_WORDS) & (fixed < 2) & (fixed < counts))
                 keys[bare], odds[bare] = template_keys(words, logs, first[bare], counts[bare])
-                has = np.repeat((counts >= OPEN_WORDS)[:, None], 4, 1)
-                has[:, 0] = ~has[:, 0]
+                has = np.repeat((counts >= MIN_WORDS)[:, None], 4, 1)
+                # in long units whatever recurs as a whole also does with a stretch left open
+                has[:, 0] = counts < OPEN_WORDS
                 need = np.minimum(MIN_DOCUMENTS + CHANCE * n_units * np.exp(odds[has]), 2**31 - 1).astype(np.int32)
                 at_ = np.concatenate([[0], np.cumsum(has.sum(1))]).astype(np.int32)
                 pairs = pa.StructArray.from_arrays([pa.array(keys[has].view(np.int64)), pa.array(need)], names=["key", "need"])
