@@ -6,12 +6,13 @@ Three steps, each on whole texts:
    three words intact, so only stretches of text holding that many runs of items of
    similar length can match.  One running sum over the text finds them; nothing
    that could match is lost.
-2. Item-sized windows at every word of such a stretch are embedded by random walks that
+2. Items are cut into pieces of at most ``PIECE_WORDS`` words, since walks over long ones seldom
+   survive many edits.  Windows of that size at every word of such a stretch are embedded by random walks that
    emit the current word at each step and then advance or stay, as a hash of the word
    and the step decides.  Two sequences at a small edit distance soon walk in step
    again, so their embeddings agree in most places.  Sampling a few places gives a key,
-   and ``WALKS`` independent walks each give windows and items a chance to meet.
-3. A window and an item that meet are compared by their exact edit distance.
+   and ``WALKS`` independent walks each give windows and pieces a chance to meet.
+3. Where a window and a piece meet, the whole item is compared with the text by exact edit distance.
 
 Only keys and words of the benchmark are sent to the tasks; it is read in parts of
 ``PART_WORDS`` words, one pass over the text for each, so what a task holds is bounded.
@@ -37,8 +38,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EDITS = 0.2
 MIN_WORDS = 8
 WALKS, SAMPLES = 40, 4
-#: Walks in which a window and an item must meet to be compared.
+#: Walks in which a window and a piece must meet for the item to be compared.
 MEETINGS = 2
+PIECE_WORDS = 16
 #: Words of benchmark text that one pass over the documents looks for.
 PART_WORDS = 4_000_000
 FILTER_BITS = 24
@@ -69,10 +71,10 @@ def walk_keys(windows: np.ndarray, steps: int) -> np.ndarray:
     return mixed(keys + np.arange(1, WALKS + 1, dtype=np.uint64))
 
 
-def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Fewest edits between the item and a prefix of the text, and that prefix's length."""
-    row = np.arange(len(text) + 1)
+def fewest_edits(item: np.ndarray, text: np.ndarray, anywhere: bool) -> tuple[int, int]:
+    """Fewest edits between the item and a stretch of the text, and the stretch's end; it starts ``anywhere`` or at 0."""
     ramp = np.arange(len(text) + 1)
+    row = ramp * (not anywhere)
     for i, word in enumerate(item):
         step = np.minimum(row[1:] + 1, row[:-1] + (text != word))
         row = np.minimum.accumulate(np.r_[i + 1, step] - ramp) + ramp
@@ -92,44 +94,57 @@ class Items:
             classes.setdefault(int(np.log(len(item)) / np.log(1.1)), []).append(i)
         self.classes = [self.indexed(np.array(own)) for own in classes.values()]
 
-    def indexed(self, own: np.ndarray) -> tuple[int, int, np.ndarray, np.ndarray]:
-        """Shortest and longest length of a class, its walk keys in order, and the item of each key."""
+    def indexed(self, own: np.ndarray) -> tuple[int, int, int, np.ndarray, np.ndarray, np.ndarray]:
+        """Longest item of a class, fewest triples a match keeps, words of a piece, walk keys in order, piece of each, and (item, place) of pieces."""
         sizes = [len(self.words[i]) for i in own]
-        low, high = min(sizes), max(sizes)
-        # walks end before the shortest item does, so what follows an item in a text seldom matters
-        padded = np.zeros((len(own), high), np.uint64)
-        for row, i in zip(padded, own):
-            row[:len(self.words[i])] = self.words[i]
-        keys = walk_keys(padded, 8 * low // 5).ravel()
+        least = min(sizes) - 2 - 3 * int(EDITS * min(sizes))
+        size = min(*sizes, PIECE_WORDS)
+        pieces = np.array([(i, at) for i, n in zip(own, sizes) for at in np.linspace(0, n - size, -(-n // size)).astype(int)])
+        # walks end before a piece does, so what follows it in a text seldom matters
+        keys = walk_keys(np.array([self.words[i][at:at + size] for i, at in pieces]), 8 * size // 5).ravel()
         order = np.argsort(keys, kind="stable")
-        return low, high, keys[order], np.repeat(own, WALKS)[order]
+        return max(sizes), least, size, keys[order], (order // WALKS).astype(np.int32), pieces
 
     def found(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(row, item id, first word within the row, words, edits) for each item that a row holds."""
         ends = np.cumsum(counts)
         hits = np.concatenate([[0], np.cumsum(self.known[triples(words) >> np.uint64(64 - FILTER_BITS)])]).astype(np.int32)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for low, high, keys, owner in self.classes:
+        for high, least, size, keys, owner, pieces in self.classes:
             span = min(high + int(EDITS * high) - 2, len(hits) - 1)
             ahead = np.concatenate([hits[span:], np.full(span, hits[-1])]) - hits
-            starts = np.flatnonzero(ahead >= low - 2 - 3 * int(EDITS * low))
+            # pieces lie up to this far behind the start of their item
+            reach = int(pieces[:, 1].max()) + int(EDITS * high)
+            full = np.concatenate([np.zeros(reach + 1, np.int64), np.cumsum(ahead >= least)])
+            starts = np.flatnonzero(full[reach + 1:] > full[:-reach - 1])
+            starts = starts[starts < len(words)]
+            tried = set()
             for at in range(0, len(starts), 1 << 14):
                 start = starts[at:at + (1 << 14)]
                 row = np.searchsorted(ends, start, "right")
-                places = start[:, None] + np.arange(high)
+                places = start[:, None] + np.arange(size)
                 windows = np.where(places < ends[row, None], words[np.minimum(places, len(words) - 1)], np.uint64(0))
-                own = walk_keys(windows, 8 * low // 5)
+                own = walk_keys(windows, 8 * size // 5)
                 first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-                met = Counter((int(w), int(i)) for w, k in np.argwhere(last > first) for i in owner[first[w, k]:last[w, k]])
-                # most walks agree where the item really starts, so that window is compared first
-                for (w, i), often in sorted(met.items(), key=lambda x: (-x[1], x[0])):
+                met = Counter((int(w), int(p)) for w, k in np.argwhere(last > first) for p in owner[first[w, k]:last[w, k]])
+                # most walks agree where the piece really starts, so that window is compared first
+                for (w, p), often in sorted(met.items(), key=lambda x: (-x[1], x[0])):
                     if often < MEETINGS:
                         break
-                    r, s, n = int(row[w]), int(start[w]), len(self.words[i])
-                    if (r, i) not in best:
-                        edits, length = edit_distance(self.words[i], words[s:min(s + n + int(EDITS * n), ends[r])])
-                        if edits <= int(EDITS * n):
-                            best[r, i] = edits, s - int(ends[r] - counts[r]), length
+                    r, i = int(row[w]), int(pieces[p, 0])
+                    n = len(self.words[i])
+                    most = int(EDITS * n)
+                    # one comparison covers all starts of the item in a stretch of most + 1 words
+                    part = (int(start[w]) - int(pieces[p, 1])) // (most + 1)
+                    if (r, i) in best or (r, i, part) in tried:
+                        continue
+                    tried.add((r, i, part))
+                    begin, low = int(ends[r] - counts[r]), part * (most + 1) - most
+                    text = words[max(begin, low):min(low + 4 * most + n + 1, int(ends[r]))]
+                    edits, end = fewest_edits(self.words[i], text, True)
+                    if edits <= most:
+                        length = fewest_edits(self.words[i][::-1], text[:end][::-1], False)[1]
+                        best[r, i] = edits, max(begin, low) + end - length - begin, length
         for (r, i), (edits, s, length) in sorted(best.items()):
             yield r, self.ids[i], s, length, edits
 
