@@ -97,7 +97,7 @@ class Items:
     def indexed(self, own: np.ndarray) -> tuple[int, int, int, np.ndarray, np.ndarray, np.ndarray]:
         """Longest item of a class, fewest triples a match keeps, words of a piece, walk keys in order, piece of each, and (item, place) of pieces."""
         sizes = [len(self.words[i]) for i in own]
-        least = min(sizes) - 2 - 3 * int(EDITS * min(sizes))
+        least = min(n - 2 - 3 * int(EDITS * n) for n in sizes)
         size = min(*sizes, PIECE_WORDS)
         pieces = np.array([(i, at) for i, n in zip(own, sizes) for at in np.linspace(0, n - size, -(-n // size)).astype(int)])
         # walks end before a piece does, so what follows it in a text seldom matters
