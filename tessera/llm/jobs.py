@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from tessera.llm.code_length import score_texts
 from tessera.llm.decontaminate import find_items
 from tessera.llm.line_templates import drop_recurring_lines
+from tessera.llm.merkle import manifest
 from tessera.llm.mixing import words_taken
 from tessera.llm.near_text import near_duplicates
 from tessera.llm.near_vectors import near_vectors
 from tessera.llm.personal_data import describe_personal_data
+from tessera.llm.phrases import telling_phrases
 from tessera.llm.quality import judge_quality
 from tessera.llm.store import Store
 from tessera.llm.toxicity import THRESHOLD, score_toxicity
 from tessera.llm.url_filter import RULES, judge_urls, labelled_urls
+from tessera.llm.winnowing import fingerprint_documents
 
 
 def read_texts(spark: SparkSession, path: str, rows: int = 1000) -> DataFrame:
@@ -88,3 +91,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document by its text and its site, and whether to keep it."""
     return judge_quality(read_texts(spark, f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return telling_phrases(read_texts(spark, f"{data_dir}/documents.parquet"), Store(spark, "phrases"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest of all documents, and of each document's proof, tried out on altered copies of a third of them."""
+    return manifest(spark.read.parquet(f"{data_dir}/documents.parquet"), Store(spark, "manifest"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are."""
+    return fingerprint_documents(read_texts(spark, f"{data_dir}/documents.parquet"))

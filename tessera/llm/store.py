@@ -15,9 +15,10 @@ class Store:
         self.folder = work_dir(spark, job)
         self.written: set[str] = set()
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
+    def save(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Write ``df``, in a folder for each value of the last column if ``by`` names it, and read it back."""
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=by)
         self.written.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
