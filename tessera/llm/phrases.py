@@ -3,12 +3,14 @@
 The texts lie in ``SHARDS`` shards that are scanned in turn, again and again.  Phrases of all
 lengths are counted in the same scans: one is taken up in the scan after both of its
 subphrases, without its last and without its first word, have reached the threshold, and is
-given up once it has been counted in every shard, so its count is exact.  Scanning ends when
-nothing is being counted any more.
+given up once it has been counted in every shard.  Scanning ends when nothing is being counted
+any more.
 
 Words are 64-bit hashes while counting, and a phrase is the array of its words.  A scan sees
-which subphrases have reached the threshold in a filter of bounded size.  The filter may also
-let others pass; an exact join drops their counts.
+which subphrases have reached the threshold in a filter of bounded size, which may let others
+pass too.  That does no harm: counts are kept by shard, so each is exact however often a
+phrase is counted there, and one that reaches the threshold by chance counts would have been
+taken up anyway.
 """
 
 from __future__ import annotations
@@ -19,51 +21,49 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.store import Store
-from tessera.llm.words import byte_pieces, hashed_words
+from tessera.llm.words import ODD, byte_pieces, hashed_words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHARDS = 4
+#: More shards take phrases up earlier, but every scan rewrites the counts.
+SHARDS = 2
 LONGEST = 5
-#: The filter has about 32 places for each phrase it holds, within these powers of two (at most 64 MB).
+#: The filter has at least 16 places for each phrase it holds, within these powers of two (at most 64 MB).
 LEAST_BITS, MOST_BITS = 16, 29
+#: Words that a task looks at together.
+CHUNK = 1 << 22
 BREAKS = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
-COUNTS = "lang string, words array<long>, word string, n long"
 
 
-def places(words: list[np.ndarray], bits: int) -> np.ndarray:
-    """The place of phrases in the filter, given their first words, second words, and so on."""
-    code = np.zeros(len(words[0]), np.uint64)
-    for w in words:
-        code = (code << np.uint64(11)) ^ (code >> np.uint64(53)) ^ w
-    return (code & np.uint64(2**bits - 1)).astype(np.int64)
+def extended(code: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The code of phrases with one more word."""
+    return (code << np.uint64(11)) ^ (code >> np.uint64(53)) ^ words
 
 
-def place(words: str, bits: int) -> Column:
-    """``places`` for a column of word arrays."""
-    turned = "shiftleft(code, 11) ^ shiftrightunsigned(code, 53) ^ w"
-    return F.expr(f"aggregate({words}, 0L, (code, w) -> {turned}) & {2**bits - 1}L")
+#: The same for a whole array of words.
+CODE = "aggregate(words, 0L, (code, w) -> shiftleft(code, 11) ^ shiftrightunsigned(code, 53) ^ w)"
 
 
-def packed(places_: DataFrame, bits: int) -> np.ndarray:
-    """The filter, eight places a byte, from a column of places.  Its size bounds what reaches the driver."""
-    cells = places_.groupBy(F.shiftright("place", 6).alias("cell")).agg(
+def packed(codes: DataFrame, bits: int) -> np.ndarray:
+    """The filter for a column of codes, eight places a byte.  Its size bounds what reaches the driver."""
+    cells = codes.withColumn("place", F.col("code").bitwiseAND(2**bits - 1)).groupBy(F.shiftright("place", 6).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("set")).toArrow()
-    table = np.zeros(max(1, 2**bits // 64), np.int64)
+    table = np.zeros(2**bits // 64, np.int64)
     table[cells.column("cell").to_numpy()] = cells.column("set").to_numpy()
     return table.view(np.uint8)
 
 
-def holds(table: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return (table[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+def holds(table: np.ndarray, code: np.ndarray) -> np.ndarray:
+    at = code & np.uint64(8 * len(table) - 1)
+    return (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def word_runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word, its row, and the piece of text it stands in."""
+    """Start and end byte of each word, its row, and whether it begins a piece of text."""
     stop = BREAKS[data]
     word = ~(stop | (data == 32) | (data == 9))
     edge = np.zeros(len(data) + 1, bool)
@@ -73,94 +73,116 @@ def word_runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     last[:-1] &= ~word[1:] | edge[1:-1]
     starts = np.flatnonzero(first)
     row = np.searchsorted(at, starts, "right") - 1
-    return starts, np.flatnonzero(last) + 1, row, np.cumsum(stop)[starts] + row
-
-
-def counted(singles: bool, bits: int, filters):
-    """A task that counts the phrases of texts: single words and their total if ``singles``, and
-    longer phrases if the filters hold both subphrases and one of them only lately reached the threshold."""
+    piece = np.cumsum(stop)[starts] + row
+    return starts, np.flatnonzero(last) + 1, row, np.diff(piece, prepend=-1) > 0
+
+
+def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each text, with a zero before each piece; and the spelling of each word that a task meets."""
+    seen = np.zeros(0, np.uint64)
+    for batch in batches:
+        for lo, hi, data, at in byte_pieces(batch.column("text")):
+            if not len(data):
+                continue
+            starts, ends, row, begins = word_runs(data, at)
+            words = hashed_words(data, starts, ends)
+            new, some = np.unique(words, return_index=True)
+            fresh = ~np.isin(new, seen, assume_unique=True)
+            some, seen = some[fresh], np.concatenate([seen, new[fresh]])
+            counts = np.bincount(row, minlength=hi - lo) + np.bincount(row[begins], minlength=hi - lo)
+            yield table(batch.column("lang").slice(lo, hi - lo), np.insert(words, np.flatnonzero(begins), 0), counts, pa.nulls(hi - lo, pa.string()))
+            small = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8).tobytes()
+            yield table(pa.nulls(len(some), pa.string()), words[some], np.ones(len(some), np.int64),
+                        pa.array([small[starts[k]:ends[k]] for k in some], pa.binary()).cast(pa.string()))
+
+
+def table(lang: pa.Array, words: np.ndarray, counts: np.ndarray, last: pa.Array, name: str = "word") -> pa.RecordBatch:
+    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [lang, pa.ListArray.from_arrays(pa.array(ends), pa.array(words.astype(np.int64))), last], names=["lang", "words", name])
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Languages, and for every word of many texts its hash and the number of its language."""
+    kept, size = [], 0
+    for batch in batches:
+        kept.append(batch)
+        size += len(batch.column("words").flatten())
+        if size >= CHUNK:
+            yield end_to_end(kept)
+            kept, size = [], 0
+    if size:
+        yield end_to_end(kept)
+
+
+def end_to_end(batches: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    texts = pa.Table.from_batches(batches).combine_chunks()
+    langs, words = texts.column("lang").combine_chunks().dictionary_encode(), texts.column("words").combine_chunks()
+    return langs.dictionary, words.flatten().to_numpy().view(np.uint64), np.repeat(langs.indices.to_numpy(), words.value_lengths().to_numpy())
+
+
+def counted(singles: bool, filters):
+    """A task that counts phrases: single words and their total if ``singles``, and longer phrases
+    if both subphrases have reached the threshold and one of them only lately."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached, lately = filters.value if filters else (None, None)
-        for batch in batches:
-            langs = batch.column("lang").dictionary_encode()
-            names, lang = langs.dictionary, langs.indices.to_numpy()
-            for lo, _, data, at in byte_pieces(batch.column("text"), 1 << 22):
-                if not len(data):
-                    continue
-                starts, ends, row, piece = word_runs(data, at)
-                words, own = hashed_words(data, starts, ends), lang[lo + row]
-                if singles:
-                    used, n = np.unique(own, return_counts=True)
-                    yield rows(names, used, np.zeros((len(used), 0), np.uint64), n)
-                    _, some, n = np.unique(words ^ own.astype(np.uint64), return_index=True, return_counts=True)
-                    small = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8).tobytes()
-                    yield rows(names, own[some], words[some, None], n, [small[starts[k]:ends[k]] for k in some])
-                if not filters:
-                    continue
-                inner = places([words], bits)
-                full, late = holds(reached, inner), holds(lately, inner)
-                for size in range(2, LONGEST + 1):
-                    begin = np.arange(len(words) - size + 1)
-                    if not len(begin):
-                        break
-                    inside = piece[begin] == piece[begin + size - 1]
-                    active = inside & full[:-1] & full[1:] & (late[:-1] | late[1:])
-                    spot = begin[active]
-                    if len(spot):
-                        runs = np.stack([words[spot + k] for k in range(size)], 1)
-                        code = places([own[spot].astype(np.uint64), *runs.T], 64)
-                        _, some, n = np.unique(code, return_index=True, return_counts=True)
-                        yield rows(names, own[spot][some], runs[some], n)
-                    if size < LONGEST:
-                        inner = places([words[begin + k] for k in range(size)], bits)
-                        full, late = holds(reached, inner) & inside, holds(lately, inner) & inside
+        reached, lately, sizes = filters.value if filters else (None, None, ())
+        for names, words, lang in chunks(batches):
+            def counts(at: np.ndarray, code: np.ndarray, size: int) -> pa.RecordBatch:
+                _, some, n = np.unique(code[at] ^ lang[at].astype(np.uint64) * np.uint64(ODD), return_index=True, return_counts=True)
+                spot = at[some]
+                runs = np.stack([words[spot + k] for k in range(size)], 1) if size else words[:0]
+                return table(names.take(pa.array(lang[spot])), runs.ravel(), np.full(len(spot), size), pa.array(n), "new")
+
+            alive = words != 0
+            if singles:
+                yield counts(np.flatnonzero(alive), np.zeros_like(words), 0)
+                yield counts(np.flatnonzero(alive), words, 1)
+            code, inside = words, alive
+            for size in range(2, max(sizes, default=0) + 2):
+                full = late = None
+                if size - 1 in sizes:
+                    full, late = inside & holds(reached, code), inside & holds(lately, code)
+                code, inside = extended(code[:-1], words[size - 1:]), inside[:-1] & alive[size - 1:]
+                if full is not None:
+                    yield counts(np.flatnonzero(inside & full[:-1] & full[1:] & (late[:-1] | late[1:])), code, size)
     return run
 
 
-def rows(names: pa.Array, lang: np.ndarray, words: np.ndarray, n: np.ndarray, text: list[bytes] | None = None) -> pa.RecordBatch:
-    ends = np.arange(len(words) + 1, dtype=np.int32) * words.shape[1]
-    return pa.RecordBatch.from_arrays([
-        names.take(pa.array(lang)), pa.ListArray.from_arrays(pa.array(ends), pa.array(words.ravel().astype(np.int64))),
-        pa.array(text, pa.binary()).cast(pa.string()) if text else pa.nulls(len(words), pa.string()),
-        pa.array(n.astype(np.int64))], names=["lang", "words", "word", "n"])
-
-
-def tally(texts: DataFrame, store: Store, least: int) -> DataFrame:
-    """(lang, words, word, n, since, reached) of every phrase found at least ``least`` times, and of each
-    language's total under no words.  ``since`` and ``reached`` number the scans that first counted it and that met ``least``."""
-    size = F.size("words")
-    texts = store.save("texts", texts.withColumn("shard", F.monotonically_increasing_id() % SHARDS), "shard")
-    known, filters, bits, scan = None, None, LEAST_BITS, 0
+def tally(docs: DataFrame, store: Store, least: int) -> tuple[DataFrame, DataFrame]:
+    """(lang, words, n) of every phrase found at least ``least`` times, of single words and, under
+    no words, of each language's total; and (word, spelling)."""
+    size, shards = F.size("words"), [f"n{k}" for k in range(SHARDS)]
+    texts = store.save("texts", docs.mapInArrow(hashed, "lang string, words array<long>, word string").withColumn(
+        "shard", F.monotonically_increasing_id() % SHARDS), "shard")
+    known, filters, scan = None, None, 0
     while scan < SHARDS or filters:
-        found = texts.where(F.col("shard") == scan % SHARDS).select("lang", "text").mapInArrow(
-            counted(scan < SHARDS, bits, filters), COUNTS).groupBy("lang", "words").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
-        fresh = found.where(size < 2).withColumn("since", F.lit(0))
-        if filters:
-            past = known.where("reached is not null")
-            first = past.select("lang", F.col("words").alias("first"), F.col("reached").alias("r1"))
-            last = past.select("lang", F.col("words").alias("last"), F.col("reached").alias("r2"))
-            longer = found.where(size > 1).withColumn("first", F.slice("words", 1, size - 1)).withColumn("last", F.slice("words", 2, size - 1))
-            longer = longer.join(first, ["lang", "first"]).join(last, ["lang", "last"]).withColumn("since", F.greatest("r1", "r2") + 1)
-            fresh = fresh.unionByName(longer.where(F.lit(scan).between(F.col("since"), F.col("since") + SHARDS - 1)).select(fresh.columns))
-        fresh = fresh.withColumn("reached", F.lit(None).cast("int"))
-        fresh = fresh if known is None else fresh.unionByName(known)
-        known = store.save(f"scan{scan}", fresh.groupBy("lang", "words").agg(
-            F.min("word").alias("word"), F.sum("n").alias("n"), F.min("since").alias("since"), F.min("reached").alias("reached")).withColumn(
-            "reached", F.coalesce("reached", F.when((size > 0) & (F.col("n") >= least), scan))).where(
-            (size == 0) | F.col("reached").isNotNull() | (F.col("since") + SHARDS - 1 > scan)))
+        own = shards[scan % SHARDS]
+        found = texts.where((F.col("shard") == scan % SHARDS) & F.col("word").isNull()).select("lang", "words").mapInArrow(
+            counted(scan < SHARDS, filters), "lang string, words array<long>, new long")
+        rows = found if known is None else found.unionByName(known, allowMissingColumns=True)
+        rows = rows.select("lang", "words", "new", *[F.col(k) if k in rows.columns else F.lit(None).cast("long").alias(k)
+                                                    for k in (*shards, "latest", "reached")])
+        rows = rows.groupBy("lang", "words").agg(F.sum("new").alias("new"), *[F.max(k).alias(k) for k in (*shards, "latest", "reached")])
+        rows = rows.withColumn(own, F.coalesce("new", own)).withColumn(
+            "latest", F.when(F.col("new").isNotNull(), scan).otherwise(F.col("latest")).cast("long")).withColumn(
+            "n", sum(F.coalesce(k, F.lit(0)) for k in shards)).withColumn(
+            "reached", F.coalesce("reached", F.when((size > 0) & (F.col("n") >= least), scan)).cast("long"))
+        known = store.save(f"scan{scan}", rows.where(
+            (size == 0) | F.col("reached").isNotNull() | (F.col("latest") > scan - SHARDS + 1)).drop("new"))
         store.drop(f"scan{scan - 1}")
         if filters:
             filters.destroy()
         scan += 1
-        open_ = known.where((size < LONGEST) & F.col("reached").isNotNull())
-        n, latest = open_.agg(F.count("*"), F.max("reached")).first()
+        inner = known.where((size < LONGEST) & F.col("reached").isNotNull())
+        late = F.col("reached") >= scan - SHARDS
+        n, sizes = inner.agg(F.count("*"), F.collect_set(F.when(late, size))).first()
         filters = None
-        if n and latest >= scan - SHARDS:
-            bits = min(MOST_BITS, max(LEAST_BITS, (32 * n).bit_length()))
-            spots = open_.select("reached", place("words", bits).alias("place"))
-            filters = store.spark.sparkContext.broadcast(
-                (packed(spots, bits), packed(spots.where(F.col("reached") >= scan - SHARDS), bits)))
-    return known
+        if sizes:
+            bits = min(MOST_BITS, max(LEAST_BITS, (16 * n).bit_length()))
+            codes = inner.select("reached", F.expr(CODE).alias("code"))
+            filters = store.spark.sparkContext.broadcast((packed(codes, bits), packed(codes.where(late), bits), sizes))
+    spellings = texts.where("word is not null").select(F.get("words", F.lit(0)).alias("w"), "word").distinct()
+    return known.where((size == 0) | F.col("reached").isNotNull()).select("lang", "words", "n"), spellings
 
 
 def telling_phrases(docs: DataFrame, store: Store, least: int = 100, top: int = 2000) -> DataFrame:
@@ -177,7 +199,7 @@ def telling_phrases(docs: DataFrame, store: Store, least: int = 100, top: int =
     gives an empty result.  Two words of equal 64-bit hash would count as one, at odds of about one in
     4,000 for a hundred million distinct words.
     """
-    known = tally(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), store, least)
+    known, spellings = tally(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), store, least)
     size = F.size("words")
     found = known.where(size > 1).select("lang", "words", F.col("n").alias("a"))
     within = found.select("lang", "a", "words", F.explode(F.sequence(F.lit(2), size - 1)).alias("k")).where(size > F.col("k")).select(
@@ -199,7 +221,7 @@ def telling_phrases(docs: DataFrame, store: Store, least: int = 100, top: int =
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
     best = scored.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= top)
     spelled = best.select("*", F.posexplode("words").alias("at", "w")).join(
-        known.where(size == 1).select("lang", F.col("words")[0].alias("w"), "word"), ["lang", "w"]).groupBy(
+        spellings, "w").groupBy(
         "lang", "words", "a", "l", "r", "n", "score").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("spelled"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return spelled.withColumn("phrase", F.array_join("spelled.word", " ")).withColumn(
