@@ -18,16 +18,21 @@ REQUIRED = ("row_id", "subject_id", "hadm_id", "item_id", "chart_time")
 CLEAN_COLUMNS = [f.name for f in CLEAN_CHART_EVENTS.fields]
 
 
-def read_chart_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Event files with the declared fifteen-column schema, Parquet or headed CSV."""
+#: Holds a CSV record as it was written if it couldn't be read, else null.
+UNREADABLE = "unreadable"
+
+
+def read_chart_events(spark: SparkSession, path: str, fmt: str = "parquet", line_ends: bool = True) -> DataFrame:
+    """Event files with the declared fifteen-column schema, Parquet or headed CSV.
+    CSV records that don't fit it stand in a further column, for the quarantine."""
     if fmt == "csv":
-        return read_csv(spark, path, CHART_EVENTS)
+        return read_csv(spark, path, CHART_EVENTS, UNREADABLE, line_ends)
     df = spark.read.parquet(path)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CHART_EVENTS.fields])
 
 
-def is_valid() -> F.Column:
-    cond = F.lit(True)
+def is_valid(raw: DataFrame) -> F.Column:
+    cond = F.col(UNREADABLE).isNull() if UNREADABLE in raw.columns else F.lit(True)
     for c in REQUIRED:
         cond = cond & F.col(c).isNotNull()
     return cond
@@ -42,7 +47,7 @@ def clean_columns(df: DataFrame) -> DataFrame:
 
 def clean_events(raw: DataFrame) -> DataFrame:
     """Valid rows, each ``row_id`` once, with the clean columns and ``chart_date``."""
-    valid = raw.where(is_valid()).dropDuplicates(["row_id"])
+    valid = raw.where(is_valid(raw)).dropDuplicates(["row_id"])
     return clean_columns(valid).withColumn("chart_date", F.to_date("chart_time"))
 
 
@@ -53,13 +58,14 @@ def for_dates(df: DataFrame) -> DataFrame:
 
 
 def quarantined(raw: DataFrame) -> DataFrame:
-    return raw.where(~is_valid())
+    return raw.where(~is_valid(raw))
 
 
-def ingest(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> DataFrame:
+def ingest(spark: SparkSession, raw: DataFrame, table: str, quarantine: str | None) -> DataFrame:
     """Full load: replace the clean table and the quarantine with this input.
-    Re-running on the same input gives the same table."""
-    quarantined(raw).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(quarantine)
+    Re-running on the same input gives the same table.  Input that was checked before needs no quarantine."""
+    if quarantine:
+        quarantined(raw).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(quarantine)
     for_dates(clean_events(raw)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("chart_date").parquet(table)
     return read_clean(spark, table)
 
@@ -79,7 +85,7 @@ def merge(spark: SparkSession, delivery: DataFrame, table: str, quarantine: str,
     incoming = clean_events(delivery)
     try:
         # as many literals as the delivery has days, which lets the scan skip all other folders
-        dates = [r[0] for r in delivery.where(is_valid()).select(F.to_date("chart_time")).distinct().collect()]
+        dates = [r[0] for r in delivery.where(is_valid(delivery)).select(F.to_date("chart_time")).distinct().collect()]
         present = spark.read.parquet(table).where(F.col("chart_date").isin(dates)).select("chart_date", "row_id")
         fresh = incoming.join(present, ["chart_date", "row_id"], "left_anti")
     except Exception as err:

@@ -56,9 +56,18 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 EMPTY_MARK = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, unreadable: str | None = None,
+             line_ends: bool = True) -> DataFrame:
+    """CSV with a header row.  A record that doesn't fit ``schema`` stops the job, or goes whole into the
+    column named ``unreadable``, which is null for all others.
+
+    Without ``line_ends`` no field may hold a line end; a large file is then read by many tasks, where
+    otherwise each file is one task."""
     reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).option(
-        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS]")
+        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS]").option("multiLine", line_ends)
+    if unreadable:
+        schema = T.StructType([*schema.fields, T.StructField(unreadable, T.StringType())])
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", unreadable)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
