@@ -13,6 +13,7 @@ import io
 import sys
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -61,6 +62,46 @@ def predict(model, df: DataFrame) -> DataFrame:
     return model.transform(with_vector(df)).drop("x")
 
 
+#: Regularisation strengths to choose from, as shares of the label's standard deviation.
+#: The last leaves no feature in a linear model, which then predicts the mean.
+STRENGTHS = (0.01, 0.1, 0.5, 10.0)
+#: With fewer rows, errors on held-out folds are too uncertain to tell one strength from another.
+LEAST_ROWS = 30
+
+
+def strengths_by_fold(df: DataFrame, k: int, label: str = "los_hours", fits_at_once: int = 4) -> dict[int, float]:
+    """For each fold of ``df``, the strength of a linear regressor that suits the other folds, found
+    without looking at the fold itself.
+
+    A model fitted without two folds tells the error on each of them; that on the one counts for the
+    choice of the other, so all choices take ``k (k - 1) / 2`` fits for each strength.  The strongest
+    regularisation within one standard error of the lowest error is chosen, and the strongest of all
+    where the other folds hold fewer than ``LEAST_ROWS`` rows.
+    """
+    rows, spread = df.agg(F.count("*"), F.stddev_pop(label)).first()
+    spread, own = spread or 1.0, dict(df.groupBy("fold").count().collect())
+
+    def errors(task: tuple[int, int, float]) -> list[tuple[int, float, float]]:
+        a, b, strength = task
+        if rows - max(own.get(a, 0), own.get(b, 0)) < LEAST_ROWS:
+            return []
+        model = fit_regressor(df.where(~F.col("fold").isin(a, b)), "linear", label, reg_param=strength * spread)
+        held = predict(model, df.where(F.col("fold").isin(a, b))).groupBy("fold").agg(F.avg((F.col(label) - F.col("prediction")) ** 2))
+        return [(b if fold == a else a, strength, error) for fold, error in held.collect()]
+
+    with ThreadPoolExecutor(fits_at_once) as pool:
+        found = list(pool.map(errors, [(a, b, s) for b in range(k) for a in range(b) for s in STRENGTHS]))
+    table = pd.DataFrame([row for rows in found for row in rows], columns=["fold", "strength", "error"])
+    chosen = {}
+    for fold in range(k):
+        by = table[table["fold"] == fold].groupby("strength")["error"].agg(["mean", "sem"]).fillna(0.0)
+        if rows - own.get(fold, 0) < LEAST_ROWS:
+            by = by[:0]
+        limit = by.loc[by["mean"].idxmin()].sum() if len(by) else 0.0
+        chosen[fold] = spread * max(by.index[by["mean"] <= limit], default=STRENGTHS[-1])
+    return chosen
+
+
 def regression_metrics(df: DataFrame, y: str = "los_hours", p: str = "prediction") -> DataFrame:
     """``(rows, rmse, mae, mcd)`` in one aggregation; ``mcd = 1 - sum(y p) /
     (|y| |p|)`` taken once over the whole set."""

@@ -164,17 +164,22 @@ def train_mlp_regressor(spark: SparkSession, data_dir: str, work: str | None = N
 
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, kind: str = "linear") -> DataFrame:
-    """``k``-fold cross-validation: scaler and regressor fitted on the other folds."""
+    """``k``-fold cross-validation: scaler and regressor fitted on the other folds.
+
+    The linear regressor's strength of regularisation is also chosen on the other folds, so that few
+    admissions with many features don't lead to worse predictions than their mean."""
     feats = admission_features(spark, data_dir).withColumn("fold", fx.fold_of("hadm_id", k, seed))
     checkpoint_root(spark)
     feats = feats.checkpoint(eager=True)
+    # a linear model does not depend on the scale of its features, so the choice needs no scaler
+    strengths = mx.strengths_by_fold(feats.withColumnRenamed("features", "scaled_features"), k) if kind == "linear" else {}
     results = []
     for f in range(k):
         rest = feats.where(F.col("fold") != f)
         scaler = fx.fit_min_max(rest)
         fit_on = fx.apply_min_max(rest, scaler)
         held = fx.apply_min_max(feats.where(F.col("fold") == f), scaler)
-        model = mx.fit_regressor(fit_on, kind)
+        model = mx.fit_regressor(fit_on, kind, **({"reg_param": strengths[f]} if strengths else {}))
         metrics = mx.regression_metrics(mx.predict(model, held))
         results.append(metrics.select(F.lit(f).cast("int").alias("fold"), "*").first())
     schema = "fold int, rows bigint, rmse double, mae double, mcd double"

@@ -111,3 +111,30 @@ def test_metrics_worked_values(spark):
     m = mx.regression_metrics(df).first()
     assert (m.rows, m.rmse, m.mae) == (2, 1.0, 1.0)
     assert m.mcd == pytest.approx(1 - 8 / ((10 ** 0.5) * (8 ** 0.5)))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_no_fold_is_predicted_worse_than_by_the_mean_of_the_others(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    got = {r.fold: r for r in los.cross_validate(spark, data).collect()}
+    rows = fx.observation_window(spark.read.parquet(f"{data}/chart_events.parquet"))
+    hours = los.admission_features(spark, data).select(fx.fold_of().alias("fold"), "los_hours").toPandas()
+    assert rows.select("hadm_id").distinct().count() == sum(r.rows for r in got.values())
+    for fold, r in got.items():
+        own, rest = hours[hours["fold"] == fold]["los_hours"], hours[hours["fold"] != fold]["los_hours"]
+        assert r.rows == len(own)
+        assert r.rmse <= ((own - rest.mean()) ** 2).mean() ** 0.5 * (1 + 1e-9)
+
+
+def test_all_steps_of_a_run_agree(spark, small_dir, work):
+    """The end-to-end job writes the item count, metrics and predictions that its parts give alone."""
+    run = {r.hadm_id: r for r in los.los_run(spark, small_dir, work).collect()}
+    again = {r.hadm_id: r for r in los.predict_batch(spark, small_dir, work).collect()}
+    assert run == again and all(len(r.predictions) == 1 for r in run.values())
+    events = spark.read.parquet(f"{small_dir}/chart_events.parquet")
+    assert set(run) == {r[0] for r in fx.observation_window(events).select("hadm_id").distinct().collect()}
+    items = fx.observation_window(events).select("item_id").distinct().count()
+    assert [r[0] for r in spark.read.text(f"{work}/items_count").collect()] == [str(items)]
+    sets = spark.read.parquet(f"{work}/sets").where("split = 'eval'").select("hadm_id", "los_hours").collect()
+    worst = sum((run[i].predictions[0] - y) ** 2 for i, y in sets) / len(sets)
+    assert spark.read.parquet(f"{work}/metrics").first().rmse == pytest.approx(worst ** 0.5)
