@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import sig9
 from tessera.operators.jaccard import (
     anchored_overlap, jaccard_of, member_join, member_rows, pair_overlap, partitions_for, set_sizes,
 )
-from tessera.operators.ranking import top_k
+from tessera.operators.ranking import number_all, top_k
 from tessera.sources.tables import write_parquet
 
 
@@ -77,8 +77,7 @@ def recommend_by_followers(edges: DataFrame, min_followers: int = 20) -> DataFra
              .join(qualified.select(F.col("key").alias("recommended_id"), F.col("size").alias("s2")),
                    "recommended_id"))
     _, j = jaccard_of("i", "s1", "s2")
-    ranked = sized.withColumn("jaccard", j).withColumn("_r", F.row_number().over(
-        Window.partitionBy("via_id").orderBy(sig9("jaccard").desc(), F.col("recommended_id").asc())))
+    ranked = number_all(sized.withColumn("jaccard", j), ["via_id"], [sig9("jaccard").desc(), F.col("recommended_id").asc()], "_r")
     probe = via.join(n_follows, "user_id")
     cands = ranked.select(F.col("via_id").alias("_w"), "recommended_id", "jaccard", "_r")
     # Each account asks for exactly its first n_follows + 2 ranks: an equi-join on

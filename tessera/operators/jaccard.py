@@ -199,14 +199,16 @@ def anchored_overlap(rows: DataFrame, anchor_members: DataFrame) -> DataFrame:
 
 
 def pair_overlap(pairs: DataFrame, k1: str, k2: str, left_rows: DataFrame,
-                 right_rows: DataFrame | None = None) -> DataFrame:
+                 right_rows: DataFrame | None = None, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Add ``i = |L(k1) ∩ R(k2)|``, ``s1 = |L(k1)|`` and ``s2 = |R(k2)|`` to ``pairs``.
 
     ``left_rows`` and ``right_rows`` are distinct ``(key, member)`` families (the same
     family when ``right_rows`` is None).  For each pair the smaller set is expanded
     and probed against the larger one on the composite key (key, member), which is
     evenly spread however skewed single keys are.  The expansion, ``sum(min(s1,
-    s2))`` rows, sets the partition count.  Pairs sharing nothing get 0."""
+    s2))`` rows, sets the partition count.  A key with many pairs or members is
+    expanded in a grid of cells of about ``block_size`` of each, so that no task
+    grows with it.  Pairs sharing nothing get 0."""
     spark = pairs.sparkSession
     right_rows = left_rows if right_rows is None else right_rows
     ls = set_sizes(left_rows).select(F.col("key").alias(k1), F.col("size").alias("s1"))
@@ -216,13 +218,24 @@ def pair_overlap(pairs: DataFrame, k1: str, k2: str, left_rows: DataFrame,
     volume = sized.agg(F.sum(F.least("s1", "s2"))).first()[0]
     n = partitions_for(spark, volume)
 
-    def expand(side_pairs: DataFrame, key: str, rows: DataFrame, other: str, probe: DataFrame) -> DataFrame:
-        grown = (side_pairs.repartition(n, key)
-                 .join(rows.select(F.col("key").alias(key), "member").repartition(n, key).hint("merge"), key))
+    def expand(side_pairs: DataFrame, key: str, size: str, rows: DataFrame, other: str, probe: DataFrame) -> DataFrame:
+        shape = side_pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_pairs"), F.max(size).alias("_members")).where(
+            F.greatest("_pairs", "_members") > block_size).select(
+            key, *[F.ceil(F.col(c) / F.lit(block_size)).cast("int").alias(c) for c in ("_pairs", "_members")])
+
+        def gridded(side: DataFrame, of: str, own: str, across: str) -> DataFrame:
+            side = side.join(shape, key, "left").fillna(1, ["_pairs", "_members"])
+            cell = F.pmod(F.xxhash64(of), F.col(own).cast("long")).cast("int")
+            return side.withColumn("_own", cell).withColumn("_across", F.explode(F.sequence(F.lit(0), F.col(across) - 1))).drop(
+                own, across).withColumnsRenamed({"_own": own, "_across": across}).repartition(n, key, "_pairs", "_members")
+
+        members = rows.join(side_pairs.select(F.col(key).alias("key")), "key", "left_semi").withColumnRenamed("key", key)
+        grown = gridded(side_pairs.select(k1, k2), other, "_pairs", "_members").join(
+            gridded(members, "member", "_members", "_pairs").hint("merge"), [key, "_pairs", "_members"])
         return grown.join(probe.select(F.col("key").alias(other), "member"), [other, "member"])
 
-    from_left = expand(sized.where(F.col("s1") <= F.col("s2")).select(k1, k2), k1, left_rows, k2, right_rows)
-    from_right = expand(sized.where(F.col("s1") > F.col("s2")).select(k1, k2), k2, right_rows, k1, left_rows)
+    from_left = expand(sized.where(F.col("s1") <= F.col("s2")), k1, "s1", left_rows, k2, right_rows)
+    from_right = expand(sized.where(F.col("s1") > F.col("s2")), k2, "s2", right_rows, k1, left_rows)
     hits = (from_left.select(k1, k2).unionByName(from_right.select(k1, k2))
             .groupBy(k1, k2).agg(F.count(F.lit(1)).alias("i")))
     scored = sized.join(hits, [k1, k2], "left").fillna(0, ["i"])

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.jaccard import materialize
+
 
 def term_counts(tokens: DataFrame, doc: str, term: str) -> DataFrame:
     """``(doc, term, f)``.  A hash aggregate with a map-side partial count, so a
@@ -71,15 +73,21 @@ def tfidf_of(tokens: DataFrame, terms: list[str], doc: str = "doc_id", term: str
     """The rows of :func:`tfidf` for a few terms.
 
     All terms are counted, as any of them may be the most frequent of its document,
-    but only the listed ones are carried on and scored."""
+    but only the listed ones are carried on, written down and scored."""
     counts = term_counts(tokens, doc, term)
     listed = F.col(term).isin(terms)
-    held = (counts.groupBy(doc)
-            .agg(F.max("f").alias("f_max"), F.collect_list(F.when(listed, F.struct(term, "f"))).alias("held"))
-            .where(F.size("held") > 0).select(doc, "f_max", F.inline("held")))
-    df_n = counts.where(listed).groupBy(term).agg(F.count(F.lit(1)).alias("n"))
+    held = materialize(counts.groupBy(doc)
+                       .agg(F.max("f").alias("f_max"), F.collect_list(F.when(listed, F.struct(term, "f"))).alias("held"))
+                       .where(F.size("held") > 0).select(doc, "f_max", F.inline("held")))
+    df_n = held.groupBy(term).agg(F.count(F.lit(1)).alias("n"))
     return (held.join(df_n, term)
             .withColumn("tf", F.col("f") / F.col("f_max"))
             .withColumn("idf", F.log2(_total(counts, doc, n_docs) / F.col("n")))
             .withColumn("tf_idf", F.col("tf") * F.col("idf"))
             .select(doc, term, "f", "f_max", "tf", "n", "idf", "tf_idf"))
+
+
+def holding(docs: DataFrame, terms: list[str], text: str = "text") -> DataFrame:
+    """Documents whose text holds any of the terms, be it inside a word.  The others can't score, so
+    with this filter before the text is split, :func:`tfidf_of` counts only what may matter."""
+    return docs.where(F.array_contains(F.array(*[F.contains(text, F.lit(t)) for t in terms]), True))

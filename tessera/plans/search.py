@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import blank_terms, sig9
+from tessera.functions import sig9
 from tessera.operators import search as ops
 from tessera.operators.ranking import top_k, top_k_per_group
-from tessera.operators.tfidf import inverse_document_frequency, term_frequency, tfidf, tfidf_of
+from tessera.operators.tfidf import holding, inverse_document_frequency, term_frequency, tfidf, tfidf_of
 from tessera.plans.tables import load
 from tessera.session import work_dir
 from tessera.sources.tables import write_parquet
@@ -113,7 +113,7 @@ def _corpus_size(spark: SparkSession, data_dir: str):
     """Documents with at least one term, counted on the documents table itself
     (document ids are unique), so N needs no pass over the term counts."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    return docs.where(F.size(blank_terms("text")) > 0).agg(F.count_distinct("doc_id")).scalar()
+    return docs.where(F.trim("text") != "").agg(F.count_distinct("doc_id")).scalar()
 
 
 def corpus_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +129,11 @@ def corpus_inverse_document_frequency(spark: SparkSession, data_dir: str) -> Dat
 
 def corpus_index(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
     """TF-IDF of the documents, of all terms or the listed ones."""
-    tokens, size = _corpus(spark, data_dir), _corpus_size(spark, data_dir)
-    return tfidf(tokens, n_docs=size) if terms is None else tfidf_of(tokens, terms, n_docs=size)
+    size = _corpus_size(spark, data_dir)
+    if terms is None:
+        return tfidf(_corpus(spark, data_dir), n_docs=size)
+    docs = holding(load(spark, data_dir, "documents").select("doc_id", "text"), terms)
+    return tfidf_of(ops.tokenize_text(docs), terms, n_docs=size)
 
 
 def corpus_tfidf(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
