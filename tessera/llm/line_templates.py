@@ -185,10 +185,10 @@ def drop_recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
     recurring = held.groupBy("key").agg(F.count("*").alias("groups"), F.max("need").alias("need")).where("groups >= need").select("key")
     recurring = store.save("recurring", recurring)
     gone = found.select("doc_id", "unit", "span", F.inline("keys")).join(recurring, "key", "left_semi").select(
-        F.col("doc_id").alias("gone_from"), F.explode(F.sequence("unit", F.col("unit") + F.col("span") - 1)).alias("unit")).groupBy(
-        "gone_from").agg(F.collect_set("unit").alias("gone"))
+        "doc_id", F.explode(F.sequence("unit", F.col("unit") + F.col("span") - 1)).alias("unit")).groupBy(
+        "doc_id").agg(F.collect_set("unit").alias("gone"))
     gone = store.save("gone", gone)
     store.drop("units", "copies", "recurring")
-    marked = docs.join(gone, F.col("doc_id") == F.col("gone_from"), "left").select(*docs.columns, "gone")
+    marked = docs.join(gone, "doc_id", "left").select(*docs.columns, "gone")
     schema = T.StructType([*docs.schema, T.StructField("n_dropped", T.IntegerType())])
     return marked.mapInArrow(shortened, schema)

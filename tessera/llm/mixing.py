@@ -126,9 +126,22 @@ def mix_sources(docs: DataFrame, store: Store, weights: tuple[int, ...] = WEIGHT
 
 
 def words_taken(docs: DataFrame, store: Store) -> DataFrame:
-    """Per document, its size, its source's size and target, and the words that the mix reads of it.
+    """Per document, its size, its source's size and target, the words that the mix reads of it, and its place:
+    the first slot that reads it, null if none does.
 
     Rows sharing a ``doc_id``, source and size are one row, with the words of all.
     """
     return mix_sources(docs, store).groupBy("doc_id", "source", "size", "source_size", "target").agg(
-        F.sum("words").alias("taken")).select("doc_id", "size", "source_size", "target", "taken")
+        F.sum("words").alias("taken"), F.min("slot").alias("slot")).select("doc_id", "size", "source_size", "target", "taken", "slot")
+
+
+def placed_in_mix(docs: DataFrame, store: Store) -> DataFrame:
+    """``docs`` with ``slot``, the place in the mix at which a document is first read, and ``taken``, the words read of it.
+
+    All rows and columns of ``docs`` stay, but for columns of these two names.  Read in the order of ``slot``, the
+    texts follow the mix; documents that it leaves out have no slot.  Rows sharing a ``doc_id`` share a place and
+    the words of all, and rows without one have neither.
+    """
+    docs = docs.drop("slot", "taken")
+    places = words_taken(docs, store).groupBy("doc_id").agg(F.min("slot").alias("slot"), F.sum("taken").alias("taken"))
+    return docs.join(places, "doc_id", "left").select(*docs.columns, "slot", "taken")

@@ -85,6 +85,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, site: str = "source", sect
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("good"))
     if learn is not None:
         known = known.where(learn)
+    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     count, mean = known.agg(F.count("*"), F.avg("good")).first()
     rows = docs.select("doc_id", F.col(site).alias("site"), F.col(section).alias("section"), "text")
     if not count or mean in (0.0, 1.0):

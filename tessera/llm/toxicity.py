@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -213,8 +214,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     ``labels`` holds doc_id and toxic (0 or 1); ``learn`` selects the labelled rows to learn
     from by doc_id, all if not given.  At most about ``SAMPLE`` of them are used, chosen by hash.
     Rows without a label, a text or an id are never learnt from.  All columns and rows
-    of ``docs`` stay; ``score`` and columns ``top1`` to ``top3`` are replaced.  Null and empty texts hold no toxic
-    word and score lowest.  Without labels of both kinds every score is zero.
+    of ``docs`` stay; ``score`` and columns ``top1`` to ``top3`` are replaced.  Null and
+    empty texts hold no toxic word and score lowest.  Without labelled texts of both kinds, as in an
+    empty table, every score is zero.
     """
     docs, spark = docs.drop("score", "top1", "top2", "top3"), docs.sparkSession
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -229,6 +231,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     texts = docs.select("doc_id", "text").where("text is not null").join(known, "doc_id").groupBy("text").agg(
         F.max("toxic").alias("toxic"))
     texts = texts.cache()
+    if texts.select("toxic").distinct().count() < 2:
+        texts.unpersist()
+        return docs.withColumn("score", F.lit(0.0))
     uses = texts.mapInArrow(word_uses, "word string, last long, toxic int").distinct()
     counts = uses.groupBy(F.regexp_replace("word", r"[^\p{L}]", "").alias("word")).agg(
         F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic")).where(
@@ -244,7 +249,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     tops = "top1 double, top2 double, top3 double"
     seen = texts.select("text", "toxic").mapInArrow(margins(shared), f"text string, toxic int, {tops}")
     vector = array_to_vector(F.array("top1", "top2", "top3")).alias("v")
-    fit = LogisticRegression(featuresCol="v", labelCol="toxic", regParam=1e-3).fit(seen.select(vector, "toxic").cache())
+    # no weight may be negative, or texts with few words or none would count as toxic
+    fit = LogisticRegression(featuresCol="v", labelCol="toxic", regParam=1e-3,
+                             lowerBoundsOnCoefficients=Matrices.dense(1, 3, [0.0] * 3)).fit(seen.select(vector, "toxic").cache())
     texts.unpersist()
     raw = sum((F.col(f"top{k + 1}") * float(w) for k, w in enumerate(fit.coefficients)), F.lit(float(fit.intercept)))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
