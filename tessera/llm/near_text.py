@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import smallest_reachable
+from tessera.llm.filters import bits_for, holds, packed
 from tessera.llm.store import Store
 from tessera.llm.words import mixed, powers, shingles, word_pieces
 
@@ -123,6 +124,15 @@ def confirmed(part: int, whole: int):
     return compare
 
 
+def members(shared):
+    """A task that passes on the documents whose id is in the filter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id")
+            yield batch.filter(pa.array(holds(shared.value, ids.fill_null(0).to_numpy().view(np.uint64)) & ~np.array(ids.is_null())))
+    return run
+
+
 def near_duplicates(docs: DataFrame, store: Store, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -154,6 +164,10 @@ def near_duplicates(docs: DataFrame, store: Store, percent: int = 75) -> DataFra
         "node", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
     cells = store.save("cells", cells)
     packs = max(1, cells.count() // PACK)
+    # most documents are in no group, so they are left out before texts are shuffled
+    nodes = loose.select(F.col("node").alias("code"))
+    shared = store.spark.sparkContext.broadcast(packed(nodes, bits_for(loose.count())))
+    docs = docs.mapInArrow(members(shared), "doc_id long, text string")
     links = cells.join(docs, cells.node == docs.doc_id).select(
         "doc_id", "cell", "text", F.pmod(F.xxhash64("cell", F.lit(1)), F.lit(packs)).alias("pack")).groupBy("pack").applyInArrow(
         confirmed(percent, 100), "a long, b long")

@@ -24,6 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.filters import bits_for, holds, packed
 from tessera.llm.store import Store
 from tessera.llm.words import ODD, byte_pieces, hashed_words
 
@@ -32,8 +33,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: More shards take phrases up earlier, but every scan rewrites the counts.
 SHARDS = 2
 LONGEST = 5
-#: The filter has at least 16 places for each phrase it holds, within these powers of two (at most 64 MB).
-LEAST_BITS, MOST_BITS = 16, 29
 #: Words that a task looks at together.
 CHUNK = 1 << 22
 BREAKS = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
@@ -48,20 +47,6 @@ def extended(code: np.ndarray, words: np.ndarray) -> np.ndarray:
 CODE = "aggregate(words, 0L, (code, w) -> shiftleft(code, 11) ^ shiftrightunsigned(code, 53) ^ w)"
 
 
-def packed(codes: DataFrame, bits: int) -> np.ndarray:
-    """The filter for a column of codes, eight places a byte.  Its size bounds what reaches the driver."""
-    cells = codes.withColumn("place", F.col("code").bitwiseAND(2**bits - 1)).groupBy(F.shiftright("place", 6).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("set")).toArrow()
-    table = np.zeros(2**bits // 64, np.int64)
-    table[cells.column("cell").to_numpy()] = cells.column("set").to_numpy()
-    return table.view(np.uint8)
-
-
-def holds(table: np.ndarray, code: np.ndarray) -> np.ndarray:
-    at = code & np.uint64(8 * len(table) - 1)
-    return (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def word_runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, its row, and whether it begins a piece of text."""
     stop = BREAKS[data]
@@ -178,7 +163,7 @@ def tally(docs: DataFrame, store: Store, least: int) -> tuple[DataFrame, DataFra
         n, sizes = inner.agg(F.count("*"), F.collect_set(F.when(late, size))).first()
         filters = None
         if sizes:
-            bits = min(MOST_BITS, max(LEAST_BITS, (16 * n).bit_length()))
+            bits = bits_for(n)
             codes = inner.select("reached", F.expr(CODE).alias("code"))
             filters = store.spark.sparkContext.broadcast((packed(codes, bits), packed(codes.where(late), bits), sizes))
     spellings = texts.where("word is not null").select(F.get("words", F.lit(0)).alias("w"), "word").distinct()
