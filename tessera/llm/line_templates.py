@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.filters import bits_for, holds, packed
 from tessera.llm.near_text import near_duplicates
 from tessera.llm.store import Store
 from tessera.llm.words import byte_pieces, hashed_words, mixed, powers, word_spans
@@ -93,8 +94,9 @@ def word_logs(docs: DataFrame) -> tuple[np.ndarray, int]:
     return logs, int(n[place < 0].sum())
 
 
-def filed(shared):
-    """A task that lists each unit: its first sentence and their number, and template keys with the groups that each needs."""
+def filed(shared, often=None):
+    """A task that lists each unit with template keys in the filter ``often``: its first sentence and their number,
+    and those keys with the groups that each needs.  Without a filter, it counts the units of each key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, n_units = shared.value
         for batch in batches:
@@ -123,6 +125,13 @@ def filed(shared):
                 has = np.repeat((counts >= MIN_WORDS)[:, None], 4, 1)
                 # in long units whatever recurs as a whole also does with a stretch left open
                 has[:, 0] = counts < OPEN_WORDS
+                if often is None:
+                    key, n = np.unique(keys[has].view(np.int64), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
+                    continue
+                has &= holds(often.value, keys.ravel()).reshape(has.shape)
+                some = has.any(1)
+                row, number, span, keys, odds, has = (x[some] for x in (row, number, span, keys, odds, has))
                 need = np.minimum(MIN_DOCUMENTS + CHANCE * n_units * np.exp(odds[has]), 2**31 - 1).astype(np.int32)
                 at_ = np.concatenate([[0], np.cumsum(has.sum(1))]).astype(np.int32)
                 pairs = pa.StructArray.from_arrays([pa.array(keys[has].view(np.int64)), pa.array(need)], names=["key", "need"])
@@ -175,8 +184,13 @@ def drop_recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
     """
     docs = docs.drop("n_dropped", "gone")
     shared = docs.sparkSession.sparkContext.broadcast(word_logs(docs))
-    found = store.save("units", docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        filed(shared), "doc_id long, unit int, span int, keys array<struct<key:long,need:int>>"))
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    # what fewer rows hold than the groups that any template needs can't recur, and is never written down
+    often = store.save("often", texts.mapInArrow(filed(shared), "key long, n long").groupBy(F.col("key").alias("code")).agg(
+        F.sum("n").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("code"))
+    often = docs.sparkSession.sparkContext.broadcast(packed(often, bits_for(often.count())))
+    found = store.save("units", texts.mapInArrow(
+        filed(shared, often), "doc_id long, unit int, span int, keys array<struct<key:long,need:int>>"))
     copies = store.save("copies", near_duplicates(docs, store).where("component_id != doc_id").groupBy(
         F.col("doc_id").alias("copy")).agg(F.min("component_id").alias("original")))
     store.drop("described", "classes", "groups", "cells")
@@ -188,7 +202,7 @@ def drop_recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
         "doc_id", F.explode(F.sequence("unit", F.col("unit") + F.col("span") - 1)).alias("unit")).groupBy(
         "doc_id").agg(F.collect_set("unit").alias("gone"))
     gone = store.save("gone", gone)
-    store.drop("units", "copies", "recurring")
+    store.drop("often", "units", "copies", "recurring")
     marked = docs.join(gone, "doc_id", "left").select(*docs.columns, "gone")
     schema = T.StructType([*docs.schema, T.StructField("n_dropped", T.IntegerType())])
     return marked.mapInArrow(shortened, schema)
