@@ -3,10 +3,11 @@
 Each text is searched for e-mail and IP addresses, card and phone numbers.  These are the
 seeds.  What stands around a seed (the words before it, the word on either side, or a
 label such as ``phone:``) makes a lexical pattern, kept apart for tokens with and without
-letters.  Other tokens that look like identifiers are candidates, and a table ties patterns to the seeds and
-candidates found in them.  Over a few rounds a pattern is trusted by the share of its
-distinct members already trusted as one kind, and a candidate by its most trusted
-pattern.  Candidates of highly trusted patterns become spans of that kind.
+letters.  Other tokens that look like identifiers are candidates, and a table ties patterns to all that
+is found in them.  Known misses are there too: ordinary numbers and dates, and matches that failed
+their check.  Over a few rounds a pattern is trusted for a kind by its hits among hits and misses,
+however many unseen candidates it has, and a candidate by its most trusted pattern.
+Candidates of highly trusted patterns become spans of that kind.
 """
 
 from __future__ import annotations
@@ -33,7 +34,11 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What else may be an identifier: an address spelled out, or seven digits or more with usual signs between.
 CANDIDATE = re.compile(r"[\w.%+-]+ ?[\[({]at[\])}] ?[\w.-]+|(?<!\w)[(0-9](?:[ ().-]{0,2}[0-9]){6,18}(?!\w)")
+#: Numbers that are no identifiers: dates, and up to six digits standing alone.
+DATE = re.compile(r"(?<!\w)(?:[0-9]{4}([-./])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\2[0-9]{4})(?!\w)")
+ORDINARY = re.compile(r"(?<!\S)[0-9]{1,6}(?=[.,;:!?)]{0,3}(?:\s|\Z))")
 WORD = re.compile(r"\S+")
+#: A pattern is trusted from this share of hits on, and from so many different ones.
 ROUNDS, TRUST, LEAST = 3, 0.9, 5
 #: Characters looked at on either side of a token.
 AROUND = 60
@@ -77,6 +82,17 @@ def base_spans(text: str) -> tuple[list[Span], list[Span]]:
     return sorted(good, key=lambda s: (s[0], KINDS.index(s[2]))), bad
 
 
+def apart(found: Iterator[re.Match], taken: list[Span]) -> Iterator[tuple[int, int]]:
+    """Places of the matches, which come in order, that overlap none of the spans taken."""
+    taken, at, reach = sorted(taken, key=lambda s: s[:2]), 0, 0
+    for match in found:
+        start, end = match.span()
+        while at < len(taken) and taken[at][0] < end:
+            reach, at = max(reach, taken[at][1]), at + 1
+        if reach <= start:
+            yield start, end
+
+
 def contexts(text: str, start: int, end: int) -> list[str]:
     """Lexical patterns around a span: what precedes it and what encloses it, and whether the span has letters."""
     form = "a" if re.search(r"[^\W\d_]", text[start:end]) else "9"
@@ -88,38 +104,48 @@ def contexts(text: str, start: int, end: int) -> list[str]:
 
 
 def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Base spans of each document, and seeds and candidates with their patterns."""
+    """Base spans of each document, and seeds, candidates and known misses with their patterns.
+
+    The kind of a candidate is null, that of a failed match ``not`` its kind, and that of an ordinary number ``none``.
+    """
     token = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "value": pa.string(), "patterns": pa.list_(pa.string())})
     span = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}))
     for batch in batches:
         spans, tokens = [], []
         for text in batch.column("text").to_pylist():
-            good, bad = base_spans(text or "")
-            found, taken = list(good), good + bad
-            for other in CANDIDATE.finditer(text or ""):
-                a, b = other.span()
-                if not any(a < y and x < b for x, y, _ in taken):
-                    found.append((a, b, None))
+            text = text or ""
+            good, bad = base_spans(text)
+            found = good + [(a, b, f"not {kind}") for a, b, kind in bad]
+            for form, kind in ((DATE, "none"), (CANDIDATE, None), (ORDINARY, "none")):
+                found += [(a, b, kind) for a, b in apart(form.finditer(text), found)]
             spans.append([{"start": a, "end": b, "kind": k} for a, b, k in good])
             tokens.append([{"start": a, "end": b, "kind": k, "value": text[a:b], "patterns": contexts(text, a, b)} for a, b, k in found])
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, span), pa.array(tokens, pa.list_(token))],
                                          names=["doc_id", "spans", "tokens"])
 
 
+def trusted_patterns(known: DataFrame) -> DataFrame:
+    """(pattern, kind, share) of patterns whose ``known`` members (pattern, kind, trust) are nearly all of one kind."""
+    def judged(kind: str):
+        harmless = [f"not {other}" for other in KINDS if other != kind]
+        hits = F.sum(F.when(F.col("kind") == kind, F.col("trust")).otherwise(0.0))
+        all_known = F.sum(F.when(F.col("kind").isin(harmless), 0.0).otherwise(F.col("trust")))
+        return F.struct(F.when(hits >= LEAST, hits / all_known).otherwise(0.0).alias("share"), F.lit(kind).alias("kind"))
+    return known.groupBy("pattern").agg(F.greatest(*[judged(kind) for kind in KINDS]).alias("best")).select(
+        "pattern", "best.kind", "best.share").where(F.col("share") >= TRUST)
+
+
 def discovered(tokens: DataFrame, store: Store) -> DataFrame:
     """(doc_id, start, end, kind) of candidates that trusted patterns give away."""
     ties = store.save("ties", tokens.select("value", "kind", F.explode("patterns").alias("pattern")).distinct())
-    seeds = ties.where("kind is not null").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
-    trusted = seeds
-    sizes = ties.groupBy("pattern").agg(F.count_distinct("value").alias("members"))
-    for turn in range(ROUNDS):
-        known = ties.select("pattern", "value").distinct().join(trusted, "value").groupBy("pattern", "kind").agg(F.sum("trust").alias("trust"))
-        patterns = known.join(sizes, "pattern").where(F.col("members") >= LEAST).select(
-            "pattern", "kind", (F.col("trust") / F.col("members")).alias("share")).where(F.col("share") >= TRUST)
-        patterns = store.save(f"patterns{turn}", patterns)
-        grown = ties.where("kind is null").select("pattern", "value").join(patterns, "pattern").groupBy("value").agg(
+    unseen = ties.where("kind is null").select("value", "pattern")
+    certain = ties.where("kind is not null").select("pattern", "kind", F.lit(1.0).alias("trust"))
+    patterns = store.save("patterns0", trusted_patterns(certain))
+    for turn in range(1, ROUNDS):
+        grown = unseen.join(patterns, "pattern").groupBy("value").agg(
             F.max_by("kind", F.struct("share", "kind")).alias("kind"), F.max("share").alias("trust"))
-        trusted = seeds.unionByName(grown)
+        patterns = store.save(f"patterns{turn}", trusted_patterns(
+            certain.unionByName(unseen.join(grown, "value").select("pattern", "kind", "trust"))))
     return tokens.where("kind is null").drop("kind").withColumn("pattern", F.explode("patterns")).join(patterns, "pattern").groupBy(
         "doc_id", "start", "end").agg(F.max_by("kind", F.struct("share", "kind")).alias("kind"))
 

@@ -43,16 +43,14 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host with A-Z lower-cased, and path; both empty for null and for URLs without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.substring_index(F.regexp_replace(url, r"(?s)^.*?://", "\u0001"), "\u0001", -1))
+    rest = F.when(F.instr(url, "://") > 0, F.substr(url, F.instr(url, "://") + 3))
     host = F.translate(F.regexp_extract(rest, r"(?s)^([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
 def n_grams(text: Column) -> Column:
-    """All runs of 3, 4 and 5 characters."""
-    runs = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i, n=n: F.substr(text, i.cast("int"), F.lit(n)))
-            for n in N_GRAMS]
-    return F.concat(*runs)
+    """All runs of 3, 4 and 5 characters, or the whole of a shorter text, each length in one pass over the text."""
+    return F.concat(*[F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{n}}}|^.{{0,{n - 1}}}\z))"), F.lit(1)) for n in N_GRAMS])
 
 
 def with_features(pages: DataFrame) -> DataFrame:
@@ -74,10 +72,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, labelled: DataFrame) -> DataF
     model = LogisticRegression(featuresCol="v", labelCol="blocked", regParam=1e-4, maxIter=100).fit(with_features(labelled))
     judged = model.transform(with_features(pages.select("page_id", "url"))).select(
         "page_id", "host", "path", F.expr("prediction > 0.5").alias("bad"))
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    rules = rules.where("host is not null and path is not null and verdict is not null")
+    # no rule fits a parent of more labels than the longest rule has
+    longest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    parents = F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.lit(longest)), lambda i: F.call_function("substring_index", F.col("host"), F.lit("."), -i)))
     places = judged.where("host != ''").select("host", "path").distinct().withColumn("parent", F.explode(parents))
-    rules = rules.where("host is not null and path is not null and verdict is not null").select(
+    rules = rules.select(
         F.col("host").alias("parent"), F.col("path").alias("start"), F.col("verdict").alias("ruled"), F.concat("host", "path").alias("rule"))
     best = places.join(rules, "parent").where(F.startswith("path", "start")).groupBy("host", "path").agg(
         F.min_by(F.struct("rule", "ruled"), F.struct(-F.length("rule"), F.col("rule"))).alias("best"))
