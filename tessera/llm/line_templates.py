@@ -136,9 +136,9 @@ def filed(shared, often=None):
                 at_ = np.concatenate([[0], np.cumsum(has.sum(1))]).astype(np.int32)
                 pairs = pa.StructArray.from_arrays([pa.array(keys[has].view(np.int64)), pa.array(need)], names=["key", "need"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(lo, hi - lo).take(pa.array(row)), pa.array(number.astype(np.int32)),
+                    [*(batch.column(c).slice(lo, hi - lo).take(pa.array(row)) for c in ("doc_id", "version")), pa.array(number.astype(np.int32)),
                      pa.array(span.astype(np.int32)), pa.ListArray.from_arrays(pa.array(at_), pairs)],
-                    names=["doc_id", "unit", "span", "keys"])
+                    names=["doc_id", "version", "unit", "span", "keys"])
     return run
 
 
@@ -180,17 +180,18 @@ def drop_recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
 
     All columns of ``docs`` stay; columns named ``n_dropped`` or ``gone`` are replaced.  Every row
     stays, with an empty text if all of it recurs.  Null texts stay null, and a row without
-    ``doc_id`` keeps its text.  Rows sharing a ``doc_id`` lose the same units by number.
+    ``doc_id`` keeps its text.  Rows sharing a ``doc_id`` count as one group of documents, and each
+loses its own recurring units.
     """
     docs = docs.drop("n_dropped", "gone")
     shared = docs.sparkSession.sparkContext.broadcast(word_logs(docs))
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).where("doc_id is not null")
     # what fewer rows hold than the groups that any template needs can't recur, and is never written down
     often = store.save("often", texts.mapInArrow(filed(shared), "key long, n long").groupBy(F.col("key").alias("code")).agg(
         F.sum("n").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("code"))
     often = docs.sparkSession.sparkContext.broadcast(packed(often, bits_for(often.count())))
     found = store.save("units", texts.mapInArrow(
-        filed(shared, often), "doc_id long, unit int, span int, keys array<struct<key:long,need:int>>"))
+        filed(shared, often), "doc_id long, version long, unit int, span int, keys array<struct<key:long,need:int>>"))
     copies = store.save("copies", near_duplicates(docs, store).where("component_id != doc_id").groupBy(
         F.col("doc_id").alias("copy")).agg(F.min("component_id").alias("original")))
     store.drop("described", "classes", "groups", "cells")
@@ -198,11 +199,12 @@ def drop_recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
         F.coalesce("original", "doc_id").alias("group"), F.inline("keys")).groupBy("key", "group").agg(F.max("need").alias("need"))
     recurring = held.groupBy("key").agg(F.count("*").alias("groups"), F.max("need").alias("need")).where("groups >= need").select("key")
     recurring = store.save("recurring", recurring)
-    gone = found.select("doc_id", "unit", "span", F.inline("keys")).join(recurring, "key", "left_semi").select(
-        "doc_id", F.explode(F.sequence("unit", F.col("unit") + F.col("span") - 1)).alias("unit")).groupBy(
-        "doc_id").agg(F.collect_set("unit").alias("gone"))
+    gone = found.select("doc_id", "version", "unit", "span", F.inline("keys")).join(recurring, "key", "left_semi").select(
+        "doc_id", "version", F.explode(F.sequence("unit", F.col("unit") + F.col("span") - 1)).alias("unit")).groupBy(
+        "doc_id", "version").agg(F.collect_set("unit").alias("gone"))
     gone = store.save("gone", gone)
     store.drop("often", "units", "copies", "recurring")
-    marked = docs.join(gone, "doc_id", "left").select(*docs.columns, "gone")
+    marked = docs.join(gone, (docs["doc_id"] == gone["doc_id"]) & (F.xxhash64(docs["text"]) == gone["version"]), "left").select(
+        *[docs[c] for c in docs.columns], gone["gone"])
     schema = T.StructType([*docs.schema, T.StructField("n_dropped", T.IntegerType())])
     return marked.mapInArrow(shortened, schema)
