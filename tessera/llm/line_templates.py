@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,68 +72,75 @@ def places(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
 
-def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each place of the word table occurs, and the number of units at place -1."""
-    table, n_units = np.zeros(1 << PLACE_BITS, np.int64), 0
+def filed_units(data: np.ndarray, at: np.ndarray, words: np.ndarray, logs: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                per_row: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, first sentence and number of sentences of each unit, its four keys, their summed ``logs``, and which keys count."""
+    digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
+    variable = digits[ends] > digits[starts]
+    first, row, new_line = units(data, at, starts, ends, per_row)
+    counts = np.diff(np.r_[first, len(words)])
+    number = np.arange(len(first)) - np.searchsorted(row, row)
+    head = np.flatnonzero(new_line)
+    span = np.diff(np.r_[head, len(first)])
+    head, wide = head[span > 1], span[span > 1]
+    # lines of several sentences, after the sentences themselves
+    row, number, span = np.r_[row, row[head]], np.r_[number, number[head]], np.r_[np.ones(len(first), int), wide]
+    until = np.r_[first, len(words)][head + wide]
+    first, counts = np.r_[first, first[head]], np.r_[counts, until - first[head]]
+    keys, odds = template_keys(np.where(variable, np.uint64(1), words), np.where(variable, 0, logs), first, counts)
+    fixed = counts - np.diff(np.r_[0, np.cumsum(variable)][np.c_[first, first + counts]])[:, 0]
+    bare = np.flatnonzero((counts < MIN_WORDS) & (fixed < 2) & (fixed < counts))
+    keys[bare], odds[bare] = template_keys(words, logs, first[bare], counts[bare])
+    has = np.repeat((counts >= MIN_WORDS)[:, None], 4, 1)
+    # in long units whatever recurs as a whole also does with a stretch left open
+    has[:, 0] = counts < OPEN_WORDS
+    return row, number, span, keys, odds, has
+
+
+def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many units have each template key, how often each place of the word table occurs, and the number of sentences at place -1."""
+    table, sentences = np.zeros(1 << PLACE_BITS, np.int64), 0
     for batch in batches:
         for _, _, data, at in byte_pieces(batch.column("text")):
             starts, ends, per_row = word_spans(data, at)
             if len(starts):
-                place, often = np.unique(places(hashed_words(data, starts, ends)), return_counts=True)
-                table[place] += often
-                n_units += len(units(data, at, starts, ends, per_row)[0])
+                words = hashed_words(data, starts, ends)
+                np.add.at(table, places(words), 1)
+                _, _, span, keys, _, has = filed_units(data, at, words, np.zeros(len(words)), starts, ends, per_row)
+                sentences += int((span == 1).sum())
+                key, n = np.unique(keys[has].view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n), pa.array(np.zeros(len(key), bool))], names=["code", "n", "word"])
     used = np.flatnonzero(table)
-    yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, used]), pa.array(np.r_[n_units, table[used]])], names=["place", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, used]), pa.array(np.r_[sentences, table[used]]), pa.array(np.ones(len(used) + 1, bool))],
+                                     names=["code", "n", "word"])
 
 
-def word_logs(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """The log of each place's share of all words, and the number of units."""
-    rows = docs.select("text").mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    place, n = rows.column("place").to_numpy(), rows.column("n").to_numpy()
+def word_logs(tally: DataFrame) -> tuple[np.ndarray, int]:
+    """The log of each place's share of all words, and the number of sentences."""
+    rows = tally.where("word").toArrow()
+    place, n = rows.column("code").to_numpy(), rows.column("n").to_numpy()
     logs = np.zeros(1 << PLACE_BITS, np.float32)
     logs[place[place >= 0]] = np.log(n[place >= 0] / max(1, n[place >= 0].sum()))
     return logs, int(n[place < 0].sum())
 
 
-def filed(shared, often=None):
+def filed(shared, often):
     """A task that lists each unit with template keys in the filter ``often``: its first sentence and their number,
-    and those keys with the groups that each needs.  Without a filter, it counts the units of each key."""
+    and those keys with the groups that each needs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, n_units = shared.value
+        table, sentences = shared.value
         for batch in batches:
             for lo, hi, data, at in byte_pieces(batch.column("text")):
                 starts, ends, per_row = word_spans(data, at)
                 if not len(starts):
                     continue
                 words = hashed_words(data, starts, ends)
-                logs = table[places(words)].astype(float)
-                digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
-                variable = digits[ends] > digits[starts]
-                first, row, new_line = units(data, at, starts, ends, per_row)
-                counts = np.diff(np.r_[first, len(words)])
-                number = np.arange(len(first)) - np.searchsorted(row, row)
-                head = np.flatnonzero(new_line)
-                span = np.diff(np.r_[head, len(first)])
-                head, wide = head[span > 1], span[span > 1]
-                # lines of several sentences, after the sentences themselves
-                row, number, span = np.r_[row, row[head]], np.r_[number, number[head]], np.r_[np.ones(len(first), int), wide]
-                until = np.r_[first, len(words)][head + wide]
-                first, counts = np.r_[first, first[head]], np.r_[counts, until - first[head]]
-                keys, odds = template_keys(np.where(variable, np.uint64(1), words), np.where(variable, 0, logs), first, counts)
-                fixed = counts - np.diff(np.r_[0, np.cumsum(variable)][np.c_[first, first + counts]])[:, 0]
-                bare = np.flatnonzero((counts < MIN_WORDS) & (fixed < 2) & (fixed < counts))
-                keys[bare], odds[bare] = template_keys(words, logs, first[bare], counts[bare])
-                has = np.repeat((counts >= MIN_WORDS)[:, None], 4, 1)
-                # in long units whatever recurs as a whole also does with a stretch left open
-                has[:, 0] = counts < OPEN_WORDS
-                if often is None:
-                    key, n = np.unique(keys[has].view(np.int64), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
-                    continue
-                has &= holds(often.value, keys.ravel()).reshape(has.shape)
+                found = filed_units(data, at, words, table[places(words)].astype(float), starts, ends, per_row)
+                has = found[5] & holds(often.value, found[3].ravel()).reshape(found[5].shape)
                 some = has.any(1)
-                row, number, span, keys, odds, has = (x[some] for x in (row, number, span, keys, odds, has))
-                need = np.minimum(MIN_DOCUMENTS + CHANCE * n_units * np.exp(odds[has]), 2**31 - 1).astype(np.int32)
+                has = has[some]
+                row, number, span, keys, odds = (x[some] for x in found[:5])
+                need = np.minimum(MIN_DOCUMENTS + CHANCE * sentences * np.exp(odds[has]), 2**31 - 1).astype(np.int32)
                 at_ = np.concatenate([[0], np.cumsum(has.sum(1))]).astype(np.int32)
                 pairs = pa.StructArray.from_arrays([pa.array(keys[has].view(np.int64)), pa.array(need)], names=["key", "need"])
                 yield pa.RecordBatch.from_arrays(
@@ -142,37 +150,43 @@ def filed(shared, often=None):
     return run
 
 
-def without(text: str, gone: np.ndarray) -> tuple[str, int]:
-    """The text without the numbered units and short ones between them, and how many went."""
-    raw = text.encode()
-    data, at = np.frombuffer(raw, np.uint8), np.array([0, len(raw)])
+def without(data: np.ndarray, at: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts without their numbered units and short ones between them: bytes, row starts, and how many units each row lost."""
     starts, ends, per_row = word_spans(data, at)
-    first, _, new_line = units(data, at, starts, ends, per_row)
-    cut = np.zeros(len(first) + 2, bool)
-    cut[gone[gone < len(first)] + 1] = True
-    short = np.diff(np.r_[first, len(starts)]) < MIN_WORDS
-    cut[1:-1] |= short & cut[:-2] & cut[2:]
-    begin, end = starts[first], ends[np.r_[first[1:], len(starts)] - 1]
-    kept, done = [], 0
-    edges = np.flatnonzero(np.diff(cut))
-    for a, b in zip(edges[::2], edges[1::2]):
-        # a cut from the start of a line takes the gap after it, any other the gap before it
-        low, high = (begin[a], begin[b] if b < len(first) else len(raw)) if new_line[a] else (end[a - 1], end[b - 1])
-        kept.append(raw[done:low])
-        done = high
-    return b"".join([*kept, raw[done:]]).decode(), int(cut.sum())
+    first, row, new_line = units(data, at, starts, ends, per_row) if len(starts) else (starts, starts, starts)
+    low, high = np.searchsorted(row, rows), np.searchsorted(row, rows, "right")
+    cut = np.zeros(len(first), bool)
+    cut[(low + numbers)[low + numbers < high]] = True
+    same = row[1:] == row[:-1]
+    after, before = np.r_[False, cut[:-1] & same], np.r_[cut[1:] & same, False]
+    cut |= (np.diff(np.r_[first, len(starts)]) < MIN_WORDS) & after[:len(cut)] & before[:len(cut)]
+    linked = cut[1:] & cut[:-1] & same
+    a, b = np.flatnonzero(cut & ~np.r_[False, linked][:len(cut)]), np.flatnonzero(cut & ~np.r_[linked, False][:len(cut)])
+    begin, end = starts[first], ends[np.r_[first[1:], len(starts)] - 1] if len(first) else first
+    # a cut from the start of a line takes the gap after it, any other the gap before it
+    next_begin = np.where(np.r_[same, False][:len(cut)], np.r_[begin[1:], 0][:len(cut)], at[row + 1])
+    edges = np.zeros(len(data) + 1, np.int8)
+    np.add.at(edges, np.where(new_line[a], begin[a], end[a - 1]), 1)
+    np.add.at(edges, np.where(new_line[a], next_begin[b], end[b]), -1)
+    kept = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    return data[kept], np.r_[0, np.cumsum(kept)][at], np.bincount(row[cut], minlength=len(at) - 1)
 
 
 def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply the cuts in column ``gone`` to ``text`` and put their number in ``n_dropped``."""
     for batch in batches:
-        gone, text = batch.column("gone"), batch.column("text").to_pylist()
-        dropped = np.zeros(len(text), np.int32)
-        for i in np.flatnonzero(np.array(gone.is_valid())):
-            if text[i] is not None:
-                text[i], dropped[i] = without(text[i], np.array(gone[i].as_py()))
-        columns = [pa.array(text, pa.string()) if n == "text" else c for n, c in zip(batch.schema.names, batch.columns) if n != "gone"]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(dropped)], names=[n for n in batch.schema.names if n != "gone"] + ["n_dropped"])
+        gone, text, parts, dropped = batch.column("gone"), batch.column("text"), [pa.array([], pa.string())], []
+        for lo, hi, data, at in byte_pieces(text):
+            lists = gone.slice(lo, hi - lo)
+            numbers = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            rows = np.repeat(np.arange(hi - lo), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            data, at, lost = without(data, at, rows, numbers)
+            part = pa.Array.from_buffers(pa.string(), hi - lo, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)])
+            parts.append(pc.if_else(text.slice(lo, hi - lo).is_valid(), part, None))
+            dropped.append(lost)
+        columns = [pa.concat_arrays(parts) if n == "text" else c for n, c in zip(batch.schema.names, batch.columns) if n != "gone"]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate([np.zeros(0, int), *dropped]).astype(np.int32))],
+                                         names=[n for n in batch.schema.names if n != "gone"] + ["n_dropped"])
 
 
 def drop_recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
@@ -184,11 +198,12 @@ def drop_recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
 loses its own recurring units.
     """
     docs = docs.drop("n_dropped", "gone")
-    shared = docs.sparkSession.sparkContext.broadcast(word_logs(docs))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).where("doc_id is not null")
     # what fewer rows hold than the groups that any template needs can't recur, and is never written down
-    often = store.save("often", texts.mapInArrow(filed(shared), "key long, n long").groupBy(F.col("key").alias("code")).agg(
-        F.sum("n").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("code"))
+    tally = store.save("tally", texts.select("text").mapInArrow(tallied, "code long, n long, word boolean").groupBy("word", "code").agg(
+        F.sum("n").alias("n")).where(F.col("word") | (F.col("n") >= MIN_DOCUMENTS)))
+    shared = docs.sparkSession.sparkContext.broadcast(word_logs(tally))
+    often = tally.where("not word").select("code")
     often = docs.sparkSession.sparkContext.broadcast(packed(often, bits_for(often.count())))
     found = store.save("units", texts.mapInArrow(
         filed(shared, often), "doc_id long, version long, unit int, span int, keys array<struct<key:long,need:int>>"))
@@ -203,7 +218,7 @@ loses its own recurring units.
         "doc_id", "version", F.explode(F.sequence("unit", F.col("unit") + F.col("span") - 1)).alias("unit")).groupBy(
         "doc_id", "version").agg(F.collect_set("unit").alias("gone"))
     gone = store.save("gone", gone)
-    store.drop("often", "units", "copies", "recurring")
+    store.drop("tally", "units", "copies", "recurring")
     marked = docs.join(gone, (docs["doc_id"] == gone["doc_id"]) & (F.xxhash64(docs["text"]) == gone["version"]), "left").select(
         *[docs[c] for c in docs.columns], gone["gone"])
     schema = T.StructType([*docs.schema, T.StructField("n_dropped", T.IntegerType())])
