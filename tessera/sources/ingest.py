@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.sources.schemas import CHART_EVENTS, CLEAN_CHART_EVENTS
 from tessera.sources.tables import read_csv
 
 REQUIRED = ("row_id", "subject_id", "hadm_id", "item_id", "chart_time")
 CLEAN_COLUMNS = [f.name for f in CLEAN_CHART_EVENTS.fields]
+#: Declared, because a table that has got no valid row yet holds no file to tell its columns.
+CLEAN_TABLE = T.StructType([*CLEAN_CHART_EVENTS.fields, T.StructField("chart_date", T.DateType())])
 
 
 #: Holds a CSV record as it was written if it couldn't be read, else null.
@@ -71,7 +74,7 @@ def ingest(spark: SparkSession, raw: DataFrame, table: str, quarantine: str | No
 
 
 def read_clean(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_TABLE).parquet(table).select(*CLEAN_COLUMNS)
 
 
 def merge(spark: SparkSession, delivery: DataFrame, table: str, quarantine: str,
@@ -86,10 +89,10 @@ def merge(spark: SparkSession, delivery: DataFrame, table: str, quarantine: str,
     try:
         # as many literals as the delivery has days, which lets the scan skip all other folders
         dates = [r[0] for r in delivery.where(is_valid(delivery)).select(F.to_date("chart_time")).distinct().collect()]
-        present = spark.read.parquet(table).where(F.col("chart_date").isin(dates)).select("chart_date", "row_id")
+        present = spark.read.schema(CLEAN_TABLE).parquet(table).where(F.col("chart_date").isin(dates)).select("chart_date", "row_id")
         fresh = incoming.join(present, ["chart_date", "row_id"], "left_anti")
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if "PATH_NOT_FOUND" not in str(err):
             raise
         fresh = incoming
     for_dates(fresh).write.mode("append").partitionBy("chart_date").parquet(table)
