@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def newest_first(ts: str = "rated_at", value: str = "rating") -> F.Column:
@@ -53,6 +54,13 @@ def finish_stopped_merges(spark: SparkSession, table: str) -> None:
             fs.create(done).close()
 
 
+def current_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows at ``table``.  One that has got none yet, and so holds no file to tell its columns, has those of ``schema``."""
+    where, fs = _folder(spark, table)
+    filled = fs.exists(where) and any(x.isDirectory() for x in fs.listStatus(where))
+    return spark.read.parquet(table) if filled else spark.createDataFrame([], schema)
+
+
 def merge_latest(spark: SparkSession, rows: DataFrame, table: str, keys: list[str],
                  bucket_key: str, buckets: int = 64, ts: str = "rated_at", value: str = "rating") -> DataFrame:
     """Upsert ``rows`` into the table at ``table`` (created when absent).
@@ -70,10 +78,10 @@ def merge_latest(spark: SparkSession, rows: DataFrame, table: str, keys: list[st
     if fs.exists(where):
         # a list of literals lets the scan skip the other buckets' folders
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-        current = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(*columns, "bucket")
+        current = current_rows(spark, table, rows.schema).where(F.col("bucket").isin(touched)).select(*columns, "bucket")
         combined = latest_per_key(current.unionByName(combined), keys + ["bucket"], ts, value)
     merged = f"{table}_merges/{uuid.uuid4().hex}"
     combined.select(*columns, "bucket").write.parquet(merged)
     publish(spark, merged, table)
     fs.delete(_folder(spark, merged)[0], True)
-    return spark.read.parquet(table).select(*columns)
+    return current_rows(spark, table, rows.schema).select(*columns)

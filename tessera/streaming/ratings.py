@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.upsert import merge_latest
+from tessera.operators.upsert import current_rows, merge_latest
 from tessera.sources.schemas import RATINGS
 
 
@@ -32,4 +32,4 @@ def run_upsert(spark: SparkSession, source: str, table: str, checkpoint: str, bu
                max_files_per_trigger: int | None = None) -> DataFrame:
     query = start_upsert(spark, source, table, checkpoint, buckets, True, max_files_per_trigger)
     query.awaitTermination()
-    return spark.read.parquet(table).select(*RATINGS.fieldNames())
+    return current_rows(spark, table, RATINGS).select(*RATINGS.fieldNames())
