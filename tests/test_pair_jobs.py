@@ -1,6 +1,6 @@
 """Jobs on pairs move the sets that they compare between tasks, never the counted pairs."""
 
-from tessera.plans import similarity
+from tessera.plans import graph, similarity
 
 
 def counts_in_place(df) -> bool:
@@ -13,3 +13,9 @@ def test_user_pairs_stay_where_they_are_counted(spark, work):
         f"{work}/ratings.parquet")
     got = similarity.user_similarity(spark, work)
     assert counts_in_place(got) and got.count() == 10
+
+
+def test_account_pairs_stay_where_they_are_counted(spark, work):
+    spark.sql("select id % 5 user_id, id % 7 follows_id from range(35)").write.parquet(f"{work}/follows.parquet")
+    got = graph.followee_similarity(spark, work, min_follows=2)
+    assert counts_in_place(got) and got.count() == 10
