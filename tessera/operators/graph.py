@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions import sig9
 from tessera.operators.jaccard import (
-    anchored_overlap, jaccard_of, member_join, member_rows, pair_overlap, partitions_for, set_sizes,
+    anchored_overlap, jaccard_of, member_rows, pair_overlap, partitions_for, saved_sets, set_sizes,
 )
+from tessera.operators.overlaps import set_pairs
 from tessera.operators.ranking import number_all, top_k
 from tessera.sources.tables import write_parquet
 
@@ -67,18 +68,13 @@ def recommend_by_followers(edges: DataFrame, min_followers: int = 20) -> DataFra
            .where(F.col("w_size") >= min_followers))
     qualified = n_followers.where(F.col("size") >= min_followers)
     q_rows = followers.join(qualified.select("key"), "key", "left_semi")
-    vias = via.select(F.col("via_id").alias("key")).distinct()
-    via_rows = q_rows.join(vias, "key", "left_semi")
-    met = member_join(via_rows.select("member", F.col("key").alias("k1")),
-                      q_rows.select("member", F.col("key").alias("k2")), ordered=True)
-    hits = (met.groupBy(F.col("k1").alias("via_id"), F.col("k2").alias("recommended_id"))
-            .agg(F.count(F.lit(1)).alias("i")))
-    sized = (hits.join(qualified.select(F.col("key").alias("via_id"), F.col("size").alias("s1")), "via_id")
-             .join(qualified.select(F.col("key").alias("recommended_id"), F.col("size").alias("s2")),
-                   "recommended_id"))
+    probe = via.join(n_follows, "user_id")
+    depth = probe.groupBy(F.col("via_id").alias("key")).agg((F.max("n_follows") + 2).alias("depth"))
+    sized = q_rows.join(qualified, "key")
+    sized = set_pairs(saved_sets(sized.join(depth, "key"), "depth"), saved_sets(sized), ranked=True).withColumnsRenamed(
+        {"k1": "via_id", "k2": "recommended_id"})
     _, j = jaccard_of("i", "s1", "s2")
     ranked = number_all(sized.withColumn("jaccard", j), ["via_id"], [sig9("jaccard").desc(), F.col("recommended_id").asc()], "_r")
-    probe = via.join(n_follows, "user_id")
     cands = ranked.select(F.col("via_id").alias("_w"), "recommended_id", "jaccard", "_r")
     # Each account asks for exactly its first n_follows + 2 ranks: an equi-join on
     # (via, rank), so a popular via account is not compared with every follower.
