@@ -144,7 +144,8 @@ def influence(edges: DataFrame, work: str, damping: float = 0.85, precision: flo
         if not n or moved <= precision:
             return state.select("user_id", "score")
         to_all = (1.0 - damping * (passed or 0.0)) / n
-        shares = links.join(state.select("user_id", "score"), "user_id").select(
+        # a broadcast would send all scores through the driver in every round
+        shares = links.join(state.select("user_id", "score").hint("merge"), "user_id").select(
             F.col("follows_id").alias("user_id"), F.lit(None).cast("boolean").alias("follows"),
             F.lit(None).cast("double").alias("old"), (F.col("score") * F.col("share")).alias("got"))
         own = state.select("user_id", "follows", F.col("score").alias("old"), F.lit(0.0).alias("got"))
