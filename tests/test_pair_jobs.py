@@ -19,3 +19,11 @@ def test_account_pairs_stay_where_they_are_counted(spark, work):
     spark.sql("select id % 5 user_id, id % 7 follows_id from range(35)").write.parquet(f"{work}/follows.parquet")
     got = graph.followee_similarity(spark, work, min_follows=2)
     assert counts_in_place(got) and got.count() == 10
+
+
+def test_close_movies_are_the_strong_pairs_only(spark, work):
+    tags = [(1, m, " ".join(f"t{m // 2 + k}" for k in range(6)), None) for m in range(12)]
+    spark.createDataFrame(tags, "user_id long, movie_id long, tag string, tagged_at timestamp_ntz").write.parquet(f"{work}/movie_tags.parquet")
+    got = {(r.movie_id_1, r.movie_id_2): (r.i, r.u) for r in similarity.close_movie_pairs(spark, work).collect()}
+    shared = {(a, b): 6 - (b // 2 - a // 2) for a in range(12) for b in range(a + 1, 12)}
+    assert got == {pair: (i, 12 - i) for pair, i in shared.items() if 2 * i >= 12 - i}
