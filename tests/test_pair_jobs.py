@@ -27,3 +27,12 @@ def test_close_movies_are_the_strong_pairs_only(spark, work):
     got = {(r.movie_id_1, r.movie_id_2): (r.i, r.u) for r in similarity.close_movie_pairs(spark, work).collect()}
     shared = {(a, b): 6 - (b // 2 - a // 2) for a in range(12) for b in range(a + 1, 12)}
     assert got == {pair: (i, 12 - i) for pair, i in shared.items() if 2 * i >= 12 - i}
+
+
+def test_similar_movies_rank_ties_by_id(spark, work):
+    # movies 0 to 3 are liked by the same users, movie 4 by half of them
+    liked = "select u.id user_id, m.id movie_id, 4.5D rating, timestamp_ntz'2020-01-01 08:00:00' rated_at from range(12) u, range(5) m"
+    spark.sql(f"{liked} where m.id < 4 or u.id < 6").write.parquet(f"{work}/ratings.parquet")
+    rows = similarity.similar_movies_all(spark, work, k=2, min_likers=5, work=f"{work}/out").collect()
+    assert {(r.movie_id, r["rank"]): (r.neighbor_id, r.jaccard) for r in rows} == {
+        (m, k + 1): (n, 0.5 if m == 4 else 1.0) for m in range(5) for k, n in enumerate([n for n in range(4) if n != m][:2])}
