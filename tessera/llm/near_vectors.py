@@ -8,6 +8,10 @@ follows from the wanted recall.  Equal vectors are one class from the start.
 Buckets are compared as matrix products in blocks; a large bucket is spread over
 one task for each pair of its blocks.  A pair counts in the first table that it
 shares, so no list of pairs has to be gathered.
+
+Hashing may part a pair in every table.  Such pairs are found at the end, by comparing
+blocks of all classes with one another.  That work grows with the square of the number of
+different vectors; it is spread over tasks that hold two blocks each.
 """
 
 from __future__ import annotations
@@ -34,6 +38,10 @@ RECALL = 0.995
 #: Unrelated vectors that a bucket may hold on average.
 CROWD = 64
 BLOCK, PACK = 512, 2048
+#: Numbers in the vectors of a block when all classes are compared, pairs worth a task, and those compared at a time.
+BLOCK_PARTS, TASK_PAIRS, STRIP_PAIRS = 1 << 20, 1 << 25, 1 << 21
+#: Near pairs whose buckets are looked up at a time.
+LOOKED_UP = 1 << 16
 
 
 def same_step(distance: float) -> float:
@@ -75,6 +83,20 @@ def hashed(k: int, tables: int):
     return run
 
 
+def tied(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors among ``n`` that have links, and the first one that each reaches over them.
+
+    Each link comes in both directions, ordered by ``a``."""
+    starts = np.flatnonzero(np.r_[True, a[1:] != a[:-1]])
+    out, first = a[starts], np.arange(n)
+    while True:
+        low = np.minimum(first[out], np.minimum.reduceat(first[b], starts))
+        if (low == first[out]).all():
+            return out, low
+        first[out] = low
+        first = first[first]
+
+
 def compared(cosine: float):
     """A task over packs of cells: per vector, its links found here first, and one tie that holds its group together."""
     def run(table: pa.Table) -> pa.Table:
@@ -97,8 +119,7 @@ def compared(cosine: float):
                     # within one block a pair shows up again beside every other block
                     here &= (block[lo + a] != block[lo + b]) | (block[lo + a] == other[lo + a])
                     links = np.bincount(a, copies[lo + b] * here, hi - lo).astype(np.int64)
-                    tie = np.minimum.reduceat(b, np.flatnonzero(np.r_[True, a[1:] != a[:-1]]))
-                    out = np.unique(a)
+                    out, tie = tied(a, b, hi - lo)
                     found.append((reps[lo + out], reps[lo + tie], links[out]))
             lo = hi
         cols = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
@@ -106,6 +127,46 @@ def compared(cosine: float):
     return run
 
 
+def parted(cosine: float):
+    """A task over two blocks of vectors, or one: the links and ties of near pairs that share no bucket."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        reps, copies, block = (table.column(x).to_numpy() for x in ("rep", "copies", "block"))
+        width, keys = table.column("width")[0].as_py(), table.column("buckets").combine_chunks()
+        unit, own = matrix(table.column("embedding").combine_chunks(), width), keys.flatten().to_numpy().reshape(len(reps), -1)
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        short, wide = unit.astype(np.float32), unit[right].astype(np.float32).T
+        # single precision may be off by this much; doubles decide
+        least, found, strip = cosine - (width + 4) * 2.0**-23, [], max(1, STRIP_PAIRS // len(right))
+        for lo in range(0, len(left), strip):
+            x, y = np.nonzero(short[left[lo:lo + strip]] @ wide >= least)
+            a, b = left[lo + x], right[y]
+            if block[left[0]] == block[right[0]]:
+                a, b = a[a < b], b[a < b]
+            keep = [np.zeros(0, bool)]
+            for k in range(0, len(a), LOOKED_UP):
+                p, q = a[k:k + LOOKED_UP], b[k:k + LOOKED_UP]
+                keep.append(~(own[p] == own[q]).any(1) & ((unit[p] * unit[q]).sum(1) >= cosine))
+            keep = np.concatenate(keep)
+            if keep.any():
+                a, b = np.r_[a[keep], b[keep]], np.r_[b[keep], a[keep]]
+                order = np.argsort(a, kind="stable")
+                out, tie = tied(a[order], b[order], len(reps))
+                found.append((reps[out], reps[tie], np.bincount(a, copies[b], len(reps)).astype(np.int64)[out]))
+        cols = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
+        return pa.table(dict(zip(("a", "b", "links"), cols)))
+    return run
+
+
+def all_blocks(classes: DataFrame, n: int, parts: int) -> DataFrame:
+    """``classes`` dealt to cells that each hold two blocks of vectors of one length, so that every pair meets once."""
+    tasks = 2 * int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(1, math.ceil(max(parts / BLOCK_PARTS, min(math.sqrt(tasks), n / math.sqrt(TASK_PAIRS)))))
+    return classes.withColumn("block", F.pmod(F.xxhash64("rep"), F.lit(blocks))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("low", F.least("block", "other")).withColumn(
+        "high", F.greatest("block", "other")).drop("other")
+
+
 def near_vectors(vectors: DataFrame, store: Store, cosine: float = 0.9) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
@@ -119,7 +180,8 @@ def near_vectors(vectors: DataFrame, store: Store, cosine: float = 0.9) -> DataF
     rows = vectors.select("vec_id", "embedding", F.coalesce(sound, F.lit(False)).alias("sound"))
     classes = store.save("classes", rows.where("sound").groupBy("embedding").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies")).withColumn("width", F.size("embedding")))
-    k, tables = table_sizes(classes.count(), cosine)
+    n, parts = classes.agg(F.count("*"), F.coalesce(F.sum("width"), F.lit(0))).first()
+    k, tables = table_sizes(n, cosine)
     keys = store.save("keys", classes.mapInArrow(hashed(k, tables), "rep long, buckets array<long>"))
     placed = keys.select("rep", F.explode("buckets").alias("bucket"))
     blocks = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(
@@ -132,7 +194,9 @@ def near_vectors(vectors: DataFrame, store: Store, cosine: float = 0.9) -> DataF
     ties = cells.join(classes, "rep").join(keys, "rep").withColumn(
         "pack", F.pmod(F.xxhash64("cell", F.lit(1)), F.lit(packs))).groupBy("pack").applyInArrow(
         compared(cosine), "a long, b long, links long")
-    ties = store.save("ties", ties)
+    rest = all_blocks(classes.join(keys, "rep"), n, parts).groupBy("width", "low", "high").applyInArrow(
+        parted(cosine), "a long, b long, links long")
+    ties = store.save("ties", ties.unionByName(rest))
     groups = smallest_reachable(ties, store)
     links = ties.groupBy("a").agg(F.sum("links").alias("links"))
     classes = classes.join(links, classes.rep == links.a, "left").join(groups, classes.rep == groups.node, "left").select(

@@ -13,7 +13,7 @@ from tessera.llm.decontaminate import Items, find_items
 from tessera.llm.line_templates import drop_recurring_lines
 from tessera.llm.mixing import words_taken
 from tessera.llm.near_text import near_duplicates
-from tessera.llm.near_vectors import near_vectors
+from tessera.llm.near_vectors import near_vectors, tied
 from tessera.llm.personal_data import describe_personal_data
 from tessera.llm.quality import judge_quality
 from tessera.llm.store import Store
@@ -84,6 +84,22 @@ def test_vectors_link_like_all_pairs(spark):
     assert got == dict(enumerate(links))
 
 
+def test_vectors_that_share_no_bucket_are_linked(spark):
+    rng = np.random.default_rng(3)
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.standard_normal((2, 2000, 64)))
+    y -= (x * y).sum(1, keepdims=True) * x
+    y = 0.901 * x + math.sqrt(1 - 0.901**2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(np.concatenate([x, y]).tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(rows, Store(spark, "t")).collect()}
+    assert got == {i: (1, i % 2000) for i in range(4000)}
+
+
+def test_a_chain_of_vectors_stays_in_one_piece():
+    # 0 - 3 - 2 - 1: the smallest neighbours alone would part 0 and 3 from 1 and 2
+    out, tie = tied(np.array([0, 1, 2, 2, 3, 3]), np.array([3, 2, 1, 3, 0, 2]), 5)
+    assert out.tolist() == [0, 1, 2, 3] and tie.tolist() == [0, 0, 0, 0]
+
+
 def test_edited_items_are_found_and_other_texts_are_not(spark, docs):
     item = " ".join(f"item{i}" for i in range(30))
     edited = item.replace("item3 ", "").replace("item20", "other")
