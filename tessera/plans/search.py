@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions import sig9
 from tessera.operators import search as ops
-from tessera.operators.ranking import top_k, top_k_per_group
+from tessera.operators.batch_search import best_documents
+from tessera.operators.jaccard import materialize
+from tessera.operators.ranking import number_all, top_k, top_k_per_group
 from tessera.operators.tfidf import holding, inverse_document_frequency, term_frequency, tfidf, tfidf_of
 from tessera.plans.tables import load
 from tessera.session import work_dir
@@ -86,12 +88,15 @@ def search_many(index: DataFrame, searches: DataFrame, catalog: DataFrame, min_f
     """The ``k`` best movies of every row of ``searches`` (search), from a saved tag index.
 
     Each search is answered as :func:`recommend_by_tags` answers its text."""
-    terms = searches.select("search", F.explode(F.split("search", " ")).alias("term")).where("term != ''").groupBy(
-        "search", "term").agg(F.count("*").alias("mult"))
-    hits = index.where(F.col("f_max") >= min_fmax).select("movie_id", "term", "tf_idf").join(terms, "term")
-    scored = hits.groupBy("search", "movie_id").agg(F.sum(F.col("tf_idf") * F.col("mult")).alias("score"))
-    titled = scored.join(catalog.select("movie_id", "title"), "movie_id")
-    best = top_k_per_group(titled, ["search"], [sig9("score").desc(), F.col("title").asc(), F.col("movie_id").asc()], k)
+    texts = materialize(searches.select("search").distinct().withColumn("no", F.monotonically_increasing_id()))
+    terms = texts.select("no", F.explode(F.split("search", " ")).alias("term")).where("term != ''").groupBy(
+        "no", "term").agg(F.count("*").alias("weight"))
+    usable = index.where(F.col("f_max") >= min_fmax).select("movie_id", "term", F.col("tf_idf").alias("weight"))
+    titles = catalog.select("movie_id", "title").join(usable.select("movie_id"), "movie_id", "left_semi")
+    titles = materialize(number_all(titles, [], [F.col("title").asc(), F.col("movie_id").asc()], "doc"))
+    docs = usable.join(titles, "movie_id").select(F.col("doc").alias("no"), "term", "weight")
+    scored = best_documents(terms, docs, k).withColumnRenamed("search", "no")
+    best = top_k_per_group(scored, ["no"], [sig9("score").desc(), F.col("doc").asc()], k).join(titles, "doc").join(texts, "no")
     return best.select("search", "movie_id", "title", "score", F.col("rank").cast("int").alias("rank"))
 
 
