@@ -57,13 +57,15 @@ def tfidf(tokens: DataFrame, doc: str = "doc_id", term: str = "term", n_docs=Non
     """``(doc, term, f, f_max, tf, n, idf, tf_idf)`` for every (doc, term) that occurs.
 
     The per-term document counts are joined back on ``term``; adaptive execution
-    broadcasts them when the vocabulary is small and splits skewed terms otherwise."""
+    broadcasts them when the vocabulary is small and splits skewed terms otherwise.
+    Tokens that are already dealt out by document are counted where they are."""
     counts = term_counts(tokens, doc, term)
     total = _total(counts, doc, n_docs)
-    tf = (counts.withColumn("f_max", F.max("f").over(Window.partitionBy(doc)))
-          .withColumn("tf", F.col("f") / F.col("f_max")))
+    peak = counts.withColumn("f_max", F.max("f").over(Window.partitionBy(doc)))
     df_n = counts.groupBy(term).agg(F.count(F.lit(1)).alias("n"))
-    return (tf.join(df_n, term)
+    # what follows from other columns is added after the join, so that it isn't shuffled
+    return (peak.join(df_n, term)
+            .withColumn("tf", F.col("f") / F.col("f_max"))
             .withColumn("idf", F.log2(total / F.col("n")))
             .withColumn("tf_idf", F.col("tf") * F.col("idf"))
             .select(doc, term, "f", "f_max", "tf", "n", "idf", "tf_idf"))

@@ -133,10 +133,14 @@ def corpus_inverse_document_frequency(spark: SparkSession, data_dir: str) -> Dat
 
 
 def corpus_index(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
-    """TF-IDF of the documents, of all terms or the listed ones."""
+    """TF-IDF of the documents, of all terms or the listed ones.
+
+    For all terms, whole texts are dealt out by document before they are split: a text is
+    smaller than its terms with their counts, and these then stay in place."""
     size = _corpus_size(spark, data_dir)
     if terms is None:
-        return tfidf(_corpus(spark, data_dir), n_docs=size)
+        docs = load(spark, data_dir, "documents").select("doc_id", "text")
+        return tfidf(ops.tokenize_text(docs.repartition("doc_id")), n_docs=size)
     docs = holding(load(spark, data_dir, "documents").select("doc_id", "text"), terms)
     return tfidf_of(ops.tokenize_text(docs), terms, n_docs=size)
 
