@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 from tessera.functions import hours_between
 
 
+#: Events among which one task looks for repeats.
+EVENTS_PER_TASK = 200_000
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """Each ``row_id`` once.  Repeated deliveries of a row are identical copies, so
-    a distinct on ``row_id`` (a partial hash aggregate) is enough."""
-    return events.dropDuplicates(["row_id"])
+    a distinct on ``row_id`` is enough.
+
+    Repeats are few, so a task holds nearly all rows that it looks through.  Rows are
+    therefore dealt out first, to more tasks the more there are."""
+    tasks = -(-events.count() // EVENTS_PER_TASK)
+    return events.repartition(max(1, tasks), "row_id").dropDuplicates(["row_id"])
 
 
 def status_label(error: str = "error", warning: str = "warning") -> F.Column:

@@ -3,6 +3,7 @@ relational jobs, filters and column pruning reaching the Parquet scan."""
 
 import re
 
+from tessera.operators import events as event_ops
 from tessera.plans import events, graph, search, similarity
 
 
@@ -37,3 +38,10 @@ def test_terms_of_a_corpus_are_counted_without_shuffling_them(spark, work):
     dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", index._jdf.queryExecution().executedPlan().toString())
     assert {re.sub(r"#\d+L?", "", keys) for keys in dealt} == {"doc_id", "term"}
     assert sorted((r.term, r.f, r.f_max, r.n) for r in index.where("doc_id = 4").collect()) == [("1", 1, 2, 3), ("a", 2, 2, 9), ("b", 1, 2, 9)]
+
+
+def test_repeated_events_are_sought_in_parts_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(event_ops, "EVENTS_PER_TASK", 10)
+    rows = spark.sql("select id % 60 row_id, id % 60 item_id from range(95)")
+    got = event_ops.distinct_events(rows)
+    assert re.search(r"hashpartitioning\(row_id#\d+L?, 10\)", plan(got)) and got.count() == 60
