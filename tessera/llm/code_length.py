@@ -1,24 +1,23 @@
 """Language-model scores by context-tree weighting over bytes, and a word baseline.
 
 Every byte is predicted as eight binary choices.  Each choice is estimated, after
-Krichevsky and Trofimov, in the contexts of the last 0, 1, 2 and 3 bytes, and the
+Krichevsky and Trofimov, in the contexts of the last 0 to ``DEPTH`` bytes, and the
 weighting mixes these estimates by how well each context, as a whole, has coded
-the training text.  Bytes of a context are told apart in 32 classes (the letters,
-blank, line end, digit, sign, two of UTF-8), so the tree has at most 32**3 leaves and
-the table sent to the tasks always has 32 MB.  Its counts come from all training text.
+the training text.
 
-The word baseline needs the count of each word in all training documents.  A task
-packs the words of a stretch of documents into one dictionary, only dictionaries
-meet the global counts, and these return to their stretch.
+Both models need counts from all training documents: the baseline those of words, the tree
+those of each byte after its context.  A task lists the distinct ones in a stretch of
+documents, groups of them meet the lists of all other stretches, and the
+answers return to their stretch.  A group of contexts shares its nearest bytes, so it holds a
+whole branch of the tree; the few levels above are weighted first, from one row a branch.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -29,71 +28,130 @@ from tessera.llm.words import byte_pieces, word_pieces
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CLASSES, DEPTH = 32, 3
+#: Bytes of the longest context, and those that the contexts of one branch share.
+DEPTH, SHARED = 5, 2
 #: A byte that UTF-8 never uses ends each text, so that all texts' chances sum to one.
 END = 255
-#: Text whose words share one dictionary, in bytes.
+#: What precedes a text: line ends.
+BEFORE = 10
+#: Text whose words and contexts are listed together, in bytes.
 STRETCH = 16 << 20
 #: Hash that stands for the end of a text among the words.
 END_WORD = 7
+#: Words are grouped by the first bits of their hash; their groups are numbered after the branches.
+WORD_BITS, FIRST_WORDS = 10, 1 << 8 * SHARED
 
 
-def byte_classes() -> np.ndarray:
-    """Context class of each byte; a line end also stands for what precedes a text."""
-    out = np.full(256, 29, np.int64)
-    out[97:123] = out[65:91] = np.arange(26)
-    out[32], out[9:14], out[48:58], out[128:192], out[192:] = 26, 27, 28, 30, 31
-    return out
-
-
-def cells(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index (context class by class, nearest first, then byte) of every byte and end, and the rows' starts."""
+def cells(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Every byte and end with its context, as one number: the context's bytes, nearest first, then the byte."""
     n = len(at) - 1
-    ends = at[1:] + np.arange(n)
     text = np.full(len(data) + n, END, np.uint8)
+    starts = at[:-1] + np.arange(n)
     keep = np.ones(len(text), bool)
-    keep[ends] = False
+    keep[at[1:] + np.arange(n)] = False
     text[keep] = data
-    kind = np.r_[np.full(DEPTH, 27), byte_classes()[text]]
-    starts = at[:-1] + np.arange(n)
-    index = np.zeros(len(text), np.int64)
     since = np.arange(len(text)) - np.repeat(starts, np.diff(np.r_[starts, len(text)]))
+    out = np.zeros(len(text), np.int64)
     for back in range(1, DEPTH + 1):
-        past = kind[DEPTH - back:len(kind) - back]
-        index = index * CLASSES + np.where(since >= back, past, 27)
-    return index * 256 + text, starts
+        past = np.r_[np.full(min(back, len(text)), BEFORE, np.uint8), text[:-back]]
+        out = out << 8 | np.where(since >= back, past, BEFORE)
+    return out << 8 | text
+
+
+def word_codes(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, row after the last, each word and end as a number, how many each row has)."""
+    for lo, hi, hashes, n in word_pieces(text):
+        yield lo, hi, np.insert(hashes, np.cumsum(n), END_WORD), n + 1
+
+
+def byte_codes(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The same of each byte and end with its context."""
+    for lo, hi, data, at in byte_pieces(text):
+        yield lo, hi, cells(data, at), np.diff(at) + 1
+
+
+def group_of(codes: np.ndarray) -> np.ndarray:
+    """The group of each code; hashes of words are unsigned."""
+    if codes.dtype == np.uint64:
+        return FIRST_WORDS + (codes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    return codes >> 8 * (DEPTH + 1 - SHARED)
+
+
+def distinct(pieces: Iterator, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, and how often the ``learnt`` rows hold each."""
+    def joined(parts: list) -> tuple[np.ndarray, np.ndarray]:
+        codes, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        return codes, np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
+
+    parts = []
+    for lo, hi, codes, n in pieces:
+        own = np.repeat(learnt[lo:hi], n)
+        other = np.unique(codes[~own])
+        parts += [np.unique(codes[own], return_counts=True), (other, np.zeros(len(other), np.int64))]
+        if len(parts) > 8:
+            parts = [joined(parts)]
+    return joined(parts)
 
 
-def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each cell occurs in the task's text."""
-    total = np.zeros(CLASSES**DEPTH * 256, np.int64)
+def stretched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The task's documents as one row per stretch."""
+    number, held, size = TaskContext.get().partitionId() << 32, [], 0
+
+    def row() -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).combine_chunks()
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), table.column(c).combine_chunks())
+                 for c in ("doc_id", "held_out", "text")]
+        return pa.RecordBatch.from_arrays([pa.array([number]), *lists], names=["stretch", "ids", "held_out", "text"])
+
     for batch in batches:
-        for _, _, data, at in byte_pieces(batch.column("text")):
-            found, n = np.unique(cells(data, at)[0], return_counts=True)
-            total[found] += n
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found // (CLASSES**(DEPTH - 1) * 256)), pa.array(found), pa.array(total[found])],
-                                     names=["nearest", "cell", "n"])
+        for lo, hi, data, _ in byte_pieces(batch.column("text"), STRETCH):
+            if held and size + len(data) > STRETCH:
+                yield row()
+                number, held, size = number + 1, [], 0
+            held.append(batch.slice(lo, hi - lo))
+            size += len(data)
+    if held:
+        yield row()
+
+
+def listed(*kinds: Callable):
+    """A task giving the distinct codes of each stretch by group, and how often its training documents hold each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                row = batch.slice(at, 1)
+                learnt = ~np.array(row.column("held_out").flatten())
+                for kind in kinds:
+                    codes, often = distinct(kind(row.column("text").flatten()), learnt)
+                    groups, first = np.unique(group_of(codes), return_index=True)
+                    cuts = pa.array(np.r_[first, len(codes)].astype(np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(groups), pa.array(np.full(len(groups), row.column("stretch")[0].as_py())),
+                         pa.ListArray.from_arrays(cuts, pa.array(codes.view(np.int64))), pa.ListArray.from_arrays(cuts, pa.array(often))],
+                        names=["group", "stretch", "codes", "often"])
+    return run
+
+
+LISTS = "group long, stretch long, codes array<long>, often array<long>"
+
+
+def merged(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes of a group, the count of each in all stretches, and where each listed one is among them."""
+    codes, place = np.unique(lists.column("codes").combine_chunks().flatten().to_numpy(), return_inverse=True)
+    return codes, np.bincount(place, lists.column("often").combine_chunks().flatten().to_numpy()), place
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function by Stirling's series, moved up to where it is exact."""
-    shift = sum(np.log(x + k) for k in range(8))
+    shift = np.log(x * (x + 1) * (x + 2) * (x + 3)) + np.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
     y = x + 8
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
-def choices(counts: np.ndarray) -> np.ndarray:
-    """Counts of both outcomes (last axis) at the 255 binary choices that make up a byte."""
-    lead = counts.shape[:-1]
-    return np.concatenate([counts.reshape(*lead, 1 << k, 2, 128 >> k).sum(-1) for k in range(8)], -2).astype(np.float64)
-
-
-def estimated(both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimated(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Krichevsky-Trofimov: log chance of all outcomes seen, and the chance that the next is 1."""
-    total = both.sum(-1)
-    seen = log_gamma(both[..., 0] + 0.5) + log_gamma(both[..., 1] + 0.5) - np.log(np.pi) - log_gamma(total + 1)
-    return seen, (both[..., 1] + 0.5) / (total + 1)
+    seen = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
+    return seen, (ones + 0.5) / (zeros + ones + 1)
 
 
 def weighted(seen: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,86 +160,113 @@ def weighted(seen: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return both, np.exp(seen - np.log(2) - both)
 
 
-def subtree(part: pd.DataFrame) -> pd.DataFrame:
-    """The weighted chances below one class of the nearest byte."""
-    counts = np.zeros((CLASSES, CLASSES, 256), np.int64)
-    counts.ravel()[part.cell.to_numpy() % counts.size] = part.n.to_numpy()
-    seen, next_ = estimated(choices(counts))
-    for level in (1, 0):
-        own, mean = estimated(choices(counts.sum(tuple(range(level, 2)))))
-        wide = *mean.shape[:-1], *[1] * (2 - level), 255
-        seen, share = weighted(own, seen.sum(level))
-        next_ = (share * mean).reshape(wide) + (1 - share).reshape(wide) * next_
-    return pd.DataFrame({"nearest": part.nearest.iloc[:1], "seen": [seen.tobytes()], "counts": [counts.sum((0, 1)).tobytes()],
-                         "next": [next_.astype(np.float32).tobytes()]})
-
-
-def byte_table(parts: pd.DataFrame) -> np.ndarray:
-    """log10 chance of every cell, from the subtrees of all classes."""
-    seen, counts = np.zeros((CLASSES, 255)), np.zeros((CLASSES, 256), np.int64)
-    next_ = np.full((CLASSES, CLASSES**2, 255), 0.5, np.float32)
-    for row in parts.itertuples():
-        seen[row.nearest], counts[row.nearest] = np.frombuffer(row.seen), np.frombuffer(row.counts, np.int64)
-        next_[row.nearest] = np.frombuffer(row.next, np.float32).reshape(-1, 255)
-    own, mean = estimated(choices(counts.sum(0)))
-    _, share = weighted(own, seen.sum(0))
-    table = np.zeros((CLASSES, CLASSES**2, 256), np.float32)
-    byte = np.arange(256)
-    for nearest in range(CLASSES):
-        chance = share * mean + (1 - share) * next_[nearest]
-        for k in range(8):
-            one = chance[:, (1 << k) - 1 + (byte >> (8 - k))]
-            table[nearest] += np.log10(np.where(byte >> (7 - k) & 1, one, 1 - one))
-    return table.ravel()
-
-
-def packed(table) -> object:
-    """A task giving one row per stretch of documents: scores, and words as places in a dictionary."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance, number = table.value, TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for lo, hi, data, at in byte_pieces(batch.column("text"), STRETCH):
-                rows = batch.slice(lo, hi - lo)
-                scores, words, counts = [], [], []
-                for _, _, piece, start in byte_pieces(rows.column("text")):
-                    index, first = cells(piece, start)
-                    scores.append(np.add.reduceat(chance[index].astype(np.float64), first))
-                for _, _, hashes, n in word_pieces(rows.column("text")):
-                    words.append(np.insert(hashes, np.cumsum(n), END_WORD))
-                    counts.append(n + 1)
-                words, place = np.unique(np.concatenate(words), return_inverse=True)
-                counts = np.concatenate(counts)
-                learnt = np.repeat(~np.array(rows.column("held_out")), counts)
-                often = np.bincount(place[learnt], minlength=len(words))
-                one = lambda x, kind: pa.array([x], pa.list_(kind))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), one(rows.column("doc_id"), pa.int64()), one(rows.column("held_out"), pa.bool_()),
-                     one(counts, pa.int64()), one(np.concatenate(scores), pa.float64()), one(place.astype(np.int32), pa.int32()),
-                     one(words.view(np.int64), pa.int64()), one(often, pa.int64())],
-                    names=["stretch", "ids", "held_out", "n_tokens", "scores", "places", "words", "often"])
-                number += 1
+def choices(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight binary choices that make up each code's byte, as its context and the bits before, and their outcomes."""
+    byte, k = codes[:, None] & 255, np.arange(8)
+    return (codes[:, None] >> 8 << 8) + (1 << k) + (byte >> 8 - k), byte >> 7 - k & 1
+
+
+def shorter(choice: np.ndarray) -> np.ndarray:
+    """The same choices with the farthest byte of their context left out."""
+    return choice >> 16 << 8 | choice & 255
+
+
+def climbed(choice: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, levels: int):
+    """Weights of ``levels`` levels of the tree, from ``choice`` with its outcomes and the log chance of what is ``below`` upwards.
+
+    Returns the choices of the last level with their outcomes and log chance, and for each level where
+    the choices before it went, the share of its own estimates and these."""
+    path = []
+    for _ in range(levels):
+        names, place = np.unique(choice, return_inverse=True)
+        zeros, ones = np.bincount(place, zeros), np.bincount(place, ones)
+        seen, mean = estimated(zeros, ones)
+        share = np.ones(len(names))
+        if below is not None:
+            seen, share = weighted(seen, np.bincount(place, below))
+        path.append((place, share, mean))
+        below, choice = seen, shorter(names)
+    return (names, zeros, ones, below), path
+
+
+def descended(path: list, done: np.ndarray | float = 0.0, left: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """For each choice that the path began with, the chance of a 1 from the levels so far, and the share left to longer contexts."""
+    for place, share, mean in reversed(path):
+        done, left = (done + left * share * mean)[place], (left * (1 - share))[place]
+    return done, left
+
+
+def branch(codes: np.ndarray, count: np.ndarray):
+    """:func:`climbed` from the longest contexts of a branch to the bytes that they share."""
+    choice, bit = choices(codes)
+    return climbed(choice.ravel(), (count[:, None] * (1 - bit)).ravel(), (count[:, None] * bit).ravel(), None, DEPTH - SHARED + 1)
+
+
+def branch_top(lists: pa.Table) -> pa.Table:
+    """What the levels above a branch need of it."""
+    codes, count, _ = merged(lists)
+    return pa.table(list(branch(codes, count)[0]), names=["choice", "zeros", "ones", "below"])
+
+
+def upper_levels(tops: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices at the top of all branches in order, with their chance and share from :func:`descended`."""
+    choice, zeros, ones, below = (tops.column(c).to_numpy() for c in ("choice", "zeros", "ones", "below"))
+    order = np.argsort(choice)
+    if not len(order):
+        return choice, zeros, below
+    path = climbed(shorter(choice[order]), zeros[order], ones[order], below[order], SHARED)[1]
+    return choice[order], *descended(path)
+
+
+def answered(upper):
+    """A task giving each stretch the counts of its words, or the log10 chances of its bytes, in the order listed."""
+    def run(lists: pa.Table) -> pa.Table:
+        codes, count, place = merged(lists)
+        sizes = np.asarray(lists.column("codes").combine_chunks().value_lengths())
+        cuts = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+        none = pa.array(np.zeros(len(cuts), np.int32))
+        words, tokens = np.zeros(len(lists), np.int64), np.zeros(len(lists), np.int64)
+        if lists.column("group")[0].as_py() >= FIRST_WORDS:
+            counts = pa.ListArray.from_arrays(cuts, pa.array(count[place].astype(np.int64)))
+            chances = pa.ListArray.from_arrays(none, pa.array([], pa.float32()))
+            words[0], tokens[0] = (count > 0).sum(), count.sum()
+        else:
+            (top, *_), path = branch(codes, count)
+            choice, done, left = upper.value
+            at = np.searchsorted(choice, top)
+            one = descended(path, done[at], left[at])[0].reshape(-1, 8)
+            chance = np.log10(np.where(choices(codes)[1] == 1, one, 1 - one)).sum(1)
+            counts = pa.ListArray.from_arrays(none, pa.array([], pa.int64()))
+            chances = pa.ListArray.from_arrays(cuts, pa.array(chance[place].astype(np.float32)))
+        return pa.table([lists.column("group"), lists.column("stretch"), counts, chances, pa.array(words), pa.array(tokens)],
+                        names=["group", "of", "counts", "chances", "words", "tokens"])
     return run
 
 
-STRETCHES = ("stretch long, ids array<long>, held_out array<boolean>, n_tokens array<long>, scores array<double>, "
-             "places array<int>, words array<long>, often array<long>")
-
-
-def unpacked(total: int, distinct: int):
-    """A task giving the rows of each stretch, with the baseline from the global word counts."""
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        count = np.zeros(right.num_rows, np.int64)
-        count[right.column("place").to_numpy()] = right.column("count").to_numpy()
-        chance = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
-        out = []
-        for row in range(left.num_rows):
-            ids, held, tokens, scores, places = (left.column(c).combine_chunks().slice(row, 1).flatten()
-                                                 for c in ("ids", "held_out", "n_tokens", "scores", "places"))
-            places, first = places.to_numpy(), np.cumsum(tokens.to_numpy()) - tokens.to_numpy()
-            out.append(pa.table([ids, held, tokens, pa.array(np.add.reduceat((count > 0)[places].astype(np.int64), first)),
-                                 pa.array(np.full(len(ids), total)), pa.array(np.add.reduceat(chance[places], first)), scores],
-                                names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
-        return pa.concat_tables(out)
+def summed(pieces: Iterator, *values: np.ndarray) -> list[np.ndarray]:
+    """For each row, the sums over its codes of ``values``, which belong to the distinct codes of all pieces in order, and their number."""
+    held = []
+    for _, _, codes, n in pieces:
+        found, place = np.unique(codes, return_inverse=True)
+        held.append((found, place.astype(np.int32), n))
+    codes, out = np.unique(np.concatenate([found for found, _, _ in held])), []
+    for found, place, n in held:
+        at = np.searchsorted(codes, found)
+        out.append([*[np.add.reduceat(v[at][place], np.cumsum(n) - n) for v in values], n])
+    return [np.concatenate(x) for x in zip(*out)]
+
+
+def scored(total: int, words: int):
+    """A task giving the rows of a stretch from the answers to its lists."""
+    def run(stretch: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, held_out, text = (stretch.column(c).combine_chunks().flatten() for c in ("ids", "held_out", "text"))
+        answers = answers.sort_by("group")
+        counts, chances = (answers.column(c).combine_chunks().flatten().to_numpy() for c in ("counts", "chances"))
+        base = np.log10((counts + 0.1) / (total + 0.1 * (words + 1)))
+        known, base, tokens = summed(word_codes(text), (counts > 0).astype(np.int64), base)
+        score, _ = summed(byte_codes(text), chances.astype(np.float64))
+        return pa.table([ids, held_out, tokens, known, np.full(len(ids), total), base, score],
+                        names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 
 
@@ -194,18 +279,15 @@ def score_texts(docs: DataFrame, store: Store, held_out: Column) -> DataFrame:
     the log10 of their smoothed share among all training tokens.  Null texts count as empty,
     which leaves the end.  With nothing to learn from, every choice of a byte is even.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = rows.where("not held_out").select("text").mapInArrow(counted, "nearest long, cell long, n long").groupBy(
-        "nearest", "cell").agg(F.sum("n").alias("n"))
-    table = byte_table(counts.groupBy("nearest").applyInPandas(
-        subtree, "nearest long, seen binary, counts binary, next binary").toPandas())
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    packs = store.save("stretches", rows.mapInArrow(packed(shared), STRETCHES))
-    entries = packs.select("stretch", F.posexplode(F.arrays_zip("words", "often")).alias("place", "x")).select(
-        "stretch", "place", F.col("x.words").alias("word"), F.col("x.often").alias("often"))
-    known = store.save("counts", entries.groupBy("word").agg(F.sum("often").alias("count")))
-    total, distinct = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    looked_up = entries.join(known, "word").select(F.col("stretch").alias("of"), "place", "count")
-    return packs.drop("words", "often").groupBy("stretch").cogroup(looked_up.groupBy("of")).applyInArrow(
-        unpacked(total, distinct),
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
+    stretches = store.save("stretches", rows.mapInArrow(
+        stretched, "stretch long, ids array<long>, held_out array<boolean>, text array<string>"))
+    tops = stretches.mapInArrow(listed(byte_codes), LISTS).groupBy("group").applyInArrow(
+        branch_top, "choice long, zeros double, ones double, below double").toArrow()
+    upper = docs.sparkSession.sparkContext.broadcast(upper_levels(tops))
+    answers = store.save("answers", stretches.mapInArrow(listed(word_codes, byte_codes), LISTS).groupBy("group").applyInArrow(
+        answered(upper), "group long, of long, counts array<long>, chances array<float>, words long, tokens long"))
+    words, total = answers.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    return stretches.groupBy("stretch").cogroup(answers.select("group", "of", "counts", "chances").groupBy("of")).applyInArrow(
+        scored(total, words),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -191,6 +191,48 @@ def test_word_baseline_and_scores(spark, docs):
         assert r.base_score == pytest.approx(base) and r.n_tokens == len(own) and r.score < 0
 
 
+def test_scores_weight_the_contexts_of_whole_bytes(spark):
+    # made-up texts; the last one is not learnt from
+    texts = ["Abcde abcdE xbcde", "abcde, abcdé\nabcde", None, "abcde ybcdE zz"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(rows, Store(spark, "t"), rows.doc_id == 3).collect()}
+
+    def steps(text):
+        data = b"\n" * 5 + (text or "").encode() + b"\xff"
+        for i in range(5, len(data)):
+            bits = f"{data[i]:08b}"
+            for k in range(8):
+                yield data[i - 5:i], bits[:k], int(bits[k])
+
+    seen = {}
+    for past, before, bit in (s for text in texts[:3] for s in steps(text)):
+        for depth in range(6):
+            seen.setdefault((past[5 - depth:], before), [0, 0])[bit] += 1
+
+    def own(n):
+        return math.lgamma(n[0] + 0.5) + math.lgamma(n[1] + 0.5) - math.log(math.pi) - math.lgamma(sum(n) + 1)
+
+    def chance(past, before):
+        n = seen.get((past, before), [0, 0])
+        if len(past) == 5:
+            return math.exp(own(n))
+        longer = math.prod(chance(bytes([b]) + past, before) for b in range(256) if (bytes([b]) + past, before) in seen)
+        return (math.exp(own(n)) + longer) / 2
+
+    def one(past, before, depth=0):
+        context = past[5 - depth:]
+        n = seen.get((context, before), [0, 0])
+        mean = (n[1] + 0.5) / (sum(n) + 1)
+        if depth == 5:
+            return mean
+        share = math.exp(own(n)) / 2 / chance(context, before)
+        return share * mean + (1 - share) * one(past, before, depth + 1)
+
+    for i, text in enumerate(texts):
+        want = sum(math.log10(p if bit else 1 - p) for past, before, bit in steps(text) for p in [one(past, before)])
+        assert got[i] == pytest.approx(want, rel=1e-5)
+
+
 def test_personal_data_spans(spark):
     text = "é a@b.c_d@e.fr, 10.0.0.1; 999.1.1.1; 4111 1111 1111 1111; +1 (555) 010-9999"
     row = describe_personal_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"), Store(spark, "t")).orderBy("doc_id").collect()
