@@ -35,7 +35,7 @@ END = 255
 #: What precedes a text: line ends.
 BEFORE = 10
 #: Text whose words and contexts are listed together, in bytes.
-STRETCH = 16 << 20
+STRETCH = 8 << 20
 #: Hash that stands for the end of a text among the words.
 END_WORD = 7
 #: Words are grouped by the first bits of their hash; their groups are numbered after the branches.
@@ -115,7 +115,9 @@ def stretched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def listed(*kinds: Callable):
-    """A task giving the distinct codes of each stretch by group, and how often its training documents hold each."""
+    """A task giving the distinct codes of each stretch by group, and how often its training documents hold each.
+
+    A code is written as its distance from the one before it, which packs better."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
@@ -125,19 +127,25 @@ def listed(*kinds: Callable):
                     codes, often = distinct(kind(row.column("text").flatten()), learnt)
                     groups, first = np.unique(group_of(codes), return_index=True)
                     cuts = pa.array(np.r_[first, len(codes)].astype(np.int32))
+                    steps = np.diff(codes, prepend=codes[:1])
+                    steps[first] = codes[first]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(groups), pa.array(np.full(len(groups), row.column("stretch")[0].as_py())),
-                         pa.ListArray.from_arrays(cuts, pa.array(codes.view(np.int64))), pa.ListArray.from_arrays(cuts, pa.array(often))],
-                        names=["group", "stretch", "codes", "often"])
+                         pa.ListArray.from_arrays(cuts, pa.array(steps.view(np.int64))),
+                         pa.ListArray.from_arrays(cuts, pa.array(often.astype(np.int32)))],
+                        names=["group", "stretch", "steps", "often"])
     return run
 
 
-LISTS = "group long, stretch long, codes array<long>, often array<long>"
+LISTS = "group long, stretch long, steps array<long>, often array<int>"
 
 
 def merged(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct codes of a group, the count of each in all stretches, and where each listed one is among them."""
-    codes, place = np.unique(lists.column("codes").combine_chunks().flatten().to_numpy(), return_inverse=True)
+    steps = lists.column("steps").combine_chunks()
+    sizes, codes = np.asarray(steps.value_lengths()), np.cumsum(steps.flatten().to_numpy())
+    before = np.r_[0, codes][np.cumsum(sizes) - sizes]
+    codes, place = np.unique(codes - np.repeat(before, sizes), return_inverse=True)
     return codes, np.bincount(place, lists.column("often").combine_chunks().flatten().to_numpy()), place
 
 
@@ -222,7 +230,7 @@ def answered(upper):
     """A task giving each stretch the counts of its words, or the log10 chances of its bytes, in the order listed."""
     def run(lists: pa.Table) -> pa.Table:
         codes, count, place = merged(lists)
-        sizes = np.asarray(lists.column("codes").combine_chunks().value_lengths())
+        sizes = np.asarray(lists.column("steps").combine_chunks().value_lengths())
         cuts = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
         none = pa.array(np.zeros(len(cuts), np.int32))
         words, tokens = np.zeros(len(lists), np.int64), np.zeros(len(lists), np.int64)
